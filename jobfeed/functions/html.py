@@ -10,13 +10,20 @@ from __future__ import annotations
 import html
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobfeed.functions.text import col_of
 
+# The helpers below run on executors; ship them by value so that executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Comments, script and style elements with their content, then any other tag.
 MARKUP_PATTERN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[a-z/!][^>]*>"
 

@@ -46,3 +46,11 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A fresh identifier for folders that one run creates."""
     return uuid.uuid4().hex[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
