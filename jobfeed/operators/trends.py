@@ -123,3 +123,21 @@ def posts_by_hour_weekday(dim: DataFrame) -> DataFrame:
         F.dayofweek("timestamp").alias("weekday"), F.hour("timestamp").alias("hour")
     ).agg(F.count(F.lit(1)).alias("n_posts"), F.count_if("is_remote").alias("n_remote"))
     return counts.select("weekday", "hour", "n_posts", share(F.col("n_remote"), F.col("n_posts")).alias("share_remote"))
+
+
+# Relative rank error of the approximate percentiles (1 / accuracy).
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_text_length_quantiles(dim: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per feed: exact count of cleaned text lengths (code points) and approximate p50, p90 and p99.
+
+    ``percentile_approx`` keeps a mergeable sketch per partition, so memory is
+    bounded however many texts a feed has.
+    """
+    lengths = dim.where(F.col("job_text").isNotNull()).select(feed_of().alias("feed"), F.length("job_text").alias("n"))
+    q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
+    out = lengths.groupBy("feed").agg(F.count(F.lit(1)).alias("n_texts"), q.alias("q"))
+    return out.select(
+        "feed", "n_texts", *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
+    )

@@ -21,21 +21,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder that the cluster names for checkpoints.
+    """The shared folder for checkpoints, set on the context if it is not yet.
 
     Taken from the running context first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set, because a machine-local default would not
-    survive the loss of an executor.
+    When neither names one, a folder under the warehouse is used, which is
+    shared storage on a cluster, unlike a machine-local temporary folder.
     """
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get())
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/jobfeed_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def warehouse_root(spark: SparkSession) -> str:
