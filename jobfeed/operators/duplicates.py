@@ -77,11 +77,14 @@ def shingle_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(members, sets): each post's set id, and one row per distinct shingle set.
 
     A set's id is the least job id among the posts that have it.
+    Both are checkpointed: the similarity join reads the sets several times,
+    and shingling every text once is the expensive step.
     """
-    with_sets = posts.select("job_id", shingles("text").alias("shingles"))
-    sets = with_sets.groupBy("shingles").agg(F.min("job_id").alias("set_id"), F.count(F.lit(1)).alias("n_posts"))
-    members = with_sets.join(sets.select("shingles", "set_id"), "shingles").select("job_id", "set_id")
-    return members, sets.select("set_id", "shingles", F.size("shingles").alias("size"))
+    checkpoint_root(posts.sparkSession)
+    with_sets = posts.select("job_id", shingles("text").alias("shingles")).checkpoint()
+    sets = with_sets.groupBy("shingles").agg(F.min("job_id").alias("set_id"))
+    members = with_sets.join(sets, "shingles").select("job_id", "set_id")
+    return members, sets.select("set_id", "shingles", F.size("shingles").alias("size")).checkpoint()
 
 
 def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
