@@ -52,14 +52,17 @@ def hashtag_pairs(dim: DataFrame) -> DataFrame:
     Pairs are formed inside each row from its own sorted tag set, with array
     functions in the JVM; rows are never paired with each other.
     """
-    tags = F.array_sort(hashtags("job_text"))
+    # The tags are projected first, so the pair lambdas read a column instead
+    # of re-running the tag extraction for every element.
+    tags = F.col("tags")
     pairs = F.flatten(
         F.transform(
             tags,
             lambda a, i: F.transform(F.slice(tags, i + 2, F.greatest(F.size(tags) - i - 1, F.lit(0))), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))),
         )
     )
-    exploded = dim.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
+    with_tags = dim.select(F.array_sort(hashtags("job_text")).alias("tags"))
+    exploded = with_tags.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
     return exploded.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
