@@ -27,6 +27,20 @@ MAX_ITERATIONS = 64
 EPSILON = 1e-9
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint runs its plan once to count and once more to write,
+    unless the rows are cached in between; the cache is dropped once the
+    checkpoint is written.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def text_key(text: Column | str) -> Column:
     """Cleaned text folded for matching: NFC, lower-cased, every white-space character removed."""
     t = F.col(text) if isinstance(text, str) else text
@@ -80,11 +94,10 @@ def shingle_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both are checkpointed: the similarity join reads the sets several times,
     and shingling every text once is the expensive step.
     """
-    checkpoint_root(posts.sparkSession)
-    with_sets = posts.select("job_id", shingles("text").alias("shingles")).checkpoint()
+    with_sets = materialize(posts.select("job_id", shingles("text").alias("shingles")))
     sets = with_sets.groupBy("shingles").agg(F.min("job_id").alias("set_id"))
     members = with_sets.join(sets, "shingles").select("job_id", "set_id")
-    return members, sets.select("set_id", "shingles", F.size("shingles").alias("size")).checkpoint()
+    return members, materialize(sets.select("set_id", "shingles", F.size("shingles").alias("size")))
 
 
 def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
@@ -134,10 +147,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_iterations:
     label changes.
     """
     undirected = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    checkpoint_root(vertices.sparkSession)
     # Both inputs are read every round, so they are materialized once.
-    undirected = undirected.checkpoint()
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).checkpoint()
+    undirected = materialize(undirected)
+    labels = materialize(vertices.select(F.col("vertex"), F.col("vertex").alias("label")))
     for _ in range(max_iterations):
         offered = undirected.join(labels.withColumnRenamed("vertex", "dst"), "dst").select(
             F.col("src").alias("vertex"), "label"
@@ -146,7 +158,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_iterations:
         jumped = proposed.alias("v").join(proposed.alias("l"), F.col("v.label") == F.col("l.vertex"), "left").select(
             F.col("v.vertex").alias("vertex"), F.least(F.col("v.label"), F.coalesce(F.col("l.label"), F.col("v.label"))).alias("label")
         )
-        updated = jumped.checkpoint()
+        updated = materialize(jumped)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated
         if changed == 0:
