@@ -368,3 +368,18 @@ SELECT week, count(*) AS n_tweets, count(*) FILTER (WHERE repost) AS n_reposts,
        CAST(count(*) FILTER (WHERE repost) AS DOUBLE) / count(*) * 100 AS share_reposts
 FROM per_id GROUP BY week
 """
+
+CROSS_FEED_DUPLICATES = _with(
+    r"""
+, keyed AS (
+  SELECT regexp_replace(lower(nfc_normalize(job_text)), '[\s\pZ\x{1C}-\x{1F}\x{85}]', '', 'g') AS text_key,
+         CASE WHEN source = 'Mastodon' THEN 'Mastodon' WHEN source = 'Twitter' THEN 'Twitter' ELSE 'Slack' END AS feed,
+         timestamp
+  FROM dim_jobs
+)
+SELECT text_key, CAST(count(DISTINCT feed) AS INTEGER) AS n_feeds, count(*) AS n_posts,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM keyed WHERE text_key IS NOT NULL AND length(text_key) > 0
+GROUP BY text_key HAVING count(DISTINCT feed) >= 2
+"""
+)

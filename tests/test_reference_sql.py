@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from jobfeed.plans import checks, checks_sql, models, models_sql
+from jobfeed.plans import checks, checks_sql, models, models_sql, similarity
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -35,6 +35,7 @@ CASES = {
     "approx_heavy_hashtags": (models.approx_heavy_hashtags, models_sql.APPROX_HEAVY_HASHTAGS),
     "link_domains": (models.link_domains, models_sql.LINK_DOMAINS),
     "tweet_duplicate_groups": (models.tweet_duplicate_groups, models_sql.TWEET_DUPLICATE_GROUPS),
+    "cross_feed_duplicates": (similarity.cross_feed_duplicates, models_sql.CROSS_FEED_DUPLICATES),
     "account_activity": (models.account_activity, models_sql.ACCOUNT_ACTIVITY),
     "top_accounts_weekly": (models.top_accounts_weekly, models_sql.TOP_ACCOUNTS_WEEKLY),
     "server_share": (models.server_share, models_sql.SERVER_SHARE),
