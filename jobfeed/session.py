@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -51,3 +52,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+class Scratch:
+    """Intermediate tables of one run, in a folder of its own under the shared checkpoint folder.
+
+    ``keep`` writes a DataFrame as Parquet and reads it back.  This cuts its
+    lineage, so a lost executor costs a reread and not a recomputation, and it
+    tells the planner the table's true size.  Results that are still lazy read
+    these tables, so the folder goes when the Python process ends;
+    ``drop`` removes one table earlier.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark).rstrip('/')}/tables-{new_run_id()}"
+        self.paths: dict[int, str] = {}
+        atexit.register(self._remove_all)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{new_run_id()}"
+        df.write.parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(kept)] = path
+        return kept
+
+    def drop(self, kept: DataFrame) -> None:
+        """Remove a table that ``keep`` returned and that nothing reads any more."""
+        path = self.paths.pop(id(kept), None)
+        if path is not None:
+            self._remove(path)
+
+    def _remove(self, path: str) -> None:
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+    def _remove_all(self) -> None:
+        if self.spark.sparkContext._jsc is not None:
+            self._remove(self.folder)
