@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm import licenses, secrets, site_lines, url_rules
+from jobfeed.llm import decontamination, languages, licenses, packing, secrets, site_lines, url_rules
 from jobfeed.sources.feeds import read_table
 
 #: The site rules of the crawl: host, start of path, verdict.
@@ -55,3 +60,54 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _places(found: Column) -> Column:
     """kind:start:end of each secret, joined by commas."""
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1024 tokens.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    packed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select(
+        "doc_id",
+        "piece",
+        "start",
+        F.col("length").cast("long").alias("length"),
+        F.pandas_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def _ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids written as little-endian unsigned 32-bit numbers."""
+    return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in ids], ids.index, np.int64)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw the quarter of them marked ``held_out``."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    # A document without an id is not trained on either, as its quarter is unknown.
+    quarter = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = languages.train_languages(docs.where(quarter != 2).select("text", "lang"))
+    return languages.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.coalesce(quarter == 2, F.lit(False)).alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        "score",
+    )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and whether that makes it contaminated."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
