@@ -55,14 +55,16 @@ def find_contamination(
     # Words are joined in lower case beyond A to Z too: that never loses a match, and the comparison below is exact.
     doc_words = words(F.lower(F.col(text)))
     window_words = windows.select("window", F.posexplode("window").alias("at", "word")).withColumn("word", F.lower("word"))
+    # Kept tables have a known size: if small, the planner sends them to the documents, whose words then need no shuffle.
+    sought_words = scratch.keep(window_words.select("word").distinct())
     rarity = scratch.keep(
         given.select(F.explode(doc_words).alias("word"))
-        .join(window_words.select("word").distinct(), "word")
+        .join(sought_words, "word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # A window with a word that no document has drops out here.
-    rarest = (
+    rarest = scratch.keep(
         window_words.join(rarity, "word", "left")
         .groupBy("window")
         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("r"))
