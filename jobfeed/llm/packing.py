@@ -37,7 +37,8 @@ def pack_documents(
     """Every document's tokens, and the place of each piece in a sequence of at most ``length`` tokens.
 
     Returns ``doc``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``,
-    ``ids``, ``sequence_id`` and ``offset``.  A document ends with the id ``end`` and is cut only if it is
+    ``ids``, ``sequence_id`` and ``offset``.  ``ids`` holds the token ids as little-endian unsigned
+    32-bit numbers, the form that training jobs map into memory.  A document ends with the id ``end`` and is cut only if it is
     longer than a sequence: then all pieces but the first are full.
     The pieces of a sequence follow each other from offset 0 without a gap.
 
@@ -50,7 +51,7 @@ def pack_documents(
     cut = partial(_pieces, tokenizer=tokenizer, size=length, end=end)
     pieces = scratch.keep(
         docs.select(F.col(doc).alias("doc"), F.col(text).alias("text")).mapInPandas(
-            cut, f"doc {kind}, piece int, start long, length int, ids array<int>, task int, nth long"
+            cut, f"doc {kind}, piece int, start long, length int, ids binary, task int, nth long"
         )
     )
     # Pieces of one length are interchangeable: those of the first task take the first places for it, and so on.
@@ -79,11 +80,11 @@ def _pieces(batches: Iterator[pd.DataFrame], tokenizer: str, size: int, end: int
     names = ["doc", "piece", "start", "length", "ids", "task", "nth"]
     for batch in batches:
         for doc, text in zip(batch["doc"], batch["text"]):
-            ids = np.array([*(token_ids(text, tokenizer) if text else ()), end], np.int32)
+            ids = np.append(token_ids(text, tokenizer) if text else [], end).astype("<u4")
             first = len(ids) % size or size
             for piece, start in enumerate([0, *range(first, len(ids), size)]):
                 part = ids[start : start + size if piece else first]
-                rows.append((doc, piece, start, len(part), part, task, seen[len(part)]))
+                rows.append((doc, piece, start, len(part), part.tobytes(), task, seen[len(part)]))
                 seen[len(part)] += 1
                 if len(rows) >= BATCH_PIECES:
                     yield pd.DataFrame(rows, columns=names)

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,17 +71,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "piece",
         "start",
         F.col("length").cast("long").alias("length"),
-        F.pandas_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
         "sequence_id",
         "offset",
     )
 
 
-def _ids_crc32(ids: pd.Series) -> pd.Series:
-    """CRC-32 of token ids written as little-endian unsigned 32-bit numbers."""
-    return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in ids], ids.index, np.int64)
-
-
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, by a model that never saw the quarter of them marked ``held_out``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -94,7 +95,7 @@ def test_packed_documents_can_be_read_back(spark):
     rows = packing.pack_documents(docs.repartition(5), path, length=64).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
-        pieces[r.doc_id].append((r.piece, r.start, r.ids))
+        pieces[r.doc_id].append((r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()))
         sequences[r.sequence_id].append((r.offset, r.length))
     plain = Tokenizer.from_file(path)
     for i, t in enumerate(texts):
