@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm import decontamination, languages, licenses, packing, secrets, site_lines, url_rules
+from jobfeed.llm import decontamination, languages, licenses, near_duplicates, packing, secrets, site_lines, url_rules, vector_links
 from jobfeed.sources.feeds import read_table
 
 #: The site rules of the crawl: host, start of path, verdict.
@@ -103,3 +103,17 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and how many different texts its own is linked with."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(docs).select("doc_id", "group_id", "n_links")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each embedding, how many of its label are nearly equal, and which one of each connected group is kept."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_links.link_vectors(vectors).select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")
+    )
