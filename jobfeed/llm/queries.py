@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm import decontamination, languages, licenses, near_duplicates, packing, secrets, site_lines, url_rules, vector_links
+from jobfeed.llm import decontamination, languages, licenses, main_text, near_duplicates, packing, secrets, site_lines, url_rules, vector_links
 from jobfeed.sources.feeds import read_table
 
 #: The site rules of the crawl: host, start of path, verdict.
@@ -117,3 +117,9 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_links.link_vectors(vectors).select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word: digits, ASCII letters and everything beyond ASCII, without a break.
@@ -21,3 +21,8 @@ def ascii_lower(text: Column) -> Column:
 def row_key(*columns: Column | str) -> Column:
     """A 64-bit key of some values, never null, so that equal rows share it and null ids can be joined."""
     return F.xxhash64(*columns)
+
+
+def public(rows: DataFrame) -> DataFrame:
+    """The rows without columns whose names start with an underscore: those names are the operators' own."""
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("_")])

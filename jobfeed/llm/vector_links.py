@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import row_key
+from jobfeed.llm.text import public, row_key
 from jobfeed.operators.graph import connected_components
 from jobfeed.session import Scratch
 
@@ -121,6 +121,7 @@ def link_vectors(
     linked with nothing, and so are vectors of different lengths.  Repeated
     rows are linked with each other.  Columns of ``vectors`` with these two names are replaced.
     """
+    vectors = public(vectors)
     scratch = scratch or Scratch(vectors.sparkSession)
     given = vectors.drop(*_ADDED).withColumn("_node", row_key(label, vector))
 
