@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobfeed.llm.shingles import HASHES, shingle_hashes, signature
-from jobfeed.llm.text import row_key
+from jobfeed.llm.text import public, row_key
 from jobfeed.operators.graph import connected_components
 from jobfeed.session import Scratch
 
@@ -84,6 +84,7 @@ def group_near_duplicates(
     itself and its key null.  Repeated rows are in one group.  Columns of
     ``docs`` with these three names are replaced.
     """
+    docs = public(docs)
     scratch = scratch or Scratch(docs.sparkSession)
     given = docs.drop(*_ADDED).withColumn("_text_key", row_key(text))
     sign = F.pandas_udf(_sign, "node long, bands array<long>, sketch array<long>")
@@ -125,6 +126,7 @@ def _find_links(
     banded = sets.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowd = scratch.keep(banded.join(shared, "band"))
+    shingled = _shingled(texts, signed, crowd.select("node").distinct(), scratch)
     # The set that shares its bands with the most others is the most typical one.
     typical = crowd.groupBy("node").agg(F.sum("n").alias("met"))
     hubs = scratch.keep(
@@ -142,7 +144,7 @@ def _find_links(
         .where(may_reach)
         .select("a", "b")
     )
-    first = _verified(stars, texts, signed, similarity, scratch)
+    first = _verified(stars, shingled, similarity, scratch)
 
     components = connected_components(first, scratch)
     placed = crowd.join(components.withColumnRenamed("vertex", "node"), "node", "left").select(
@@ -151,31 +153,48 @@ def _find_links(
     hub_parts = placed.join(hubs, (placed["band"] == hubs["band"]) & (placed["node"] == hubs["hub"])).select(
         hubs["band"], "hub", F.col("part").alias("hub_part")
     )
-    placed = placed.join(hub_parts, "band").join(sketches, "node")
-    strays = scratch.keep(placed.where("part != hub_part").select("band", "node", "part", "sketch"))
-    others = placed.where("node != hub").join(strays.select("band").distinct(), "band", "left_semi")
+    placed = placed.join(hub_parts, "band")
+    strays = placed.where("part != hub_part").select("band").distinct()
+    contested = scratch.keep(placed.join(strays, "band", "left_semi"))
+    described = contested.join(sketches, "node").join(_common_shingles(contested, shingled), "node")
+    columns = ("node", "part", "sketch", "size", "common")
+    side = lambda rows, name: rows.select("band", *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    # No more shingles can be common to both than either has in common with any set here.
+    common = F.least("common_a", "common_b")
+    enough = common >= (F.col("size_a") + F.col("size_b") - common) * F.lit(similarity) - F.lit(1e-9)
     second = (
-        strays.toDF("band", "node_a", "part_a", "sketch_a")
-        .join(others.select("band", "node", "part", "sketch").toDF("band", "node_b", "part_b", "sketch_b"), "band")
-        .where((F.col("part_a") != F.col("part_b")) & may_reach)
+        side(described.where("part != hub_part"), "a")
+        .join(side(described.where("node != hub"), "b"), "band")
+        .where((F.col("part_a") != F.col("part_b")) & enough & may_reach)
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .distinct()
     )
-    return scratch.keep(first.unionByName(_verified(second, texts, signed, similarity, scratch)))
+    return scratch.keep(first.unionByName(_verified(second, shingled, similarity, scratch)))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, signed: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """The pairs whose shingle sets have at least the given Jaccard similarity."""
-    pairs = scratch.keep(pairs)
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    # One text for each set, then its shingles: only the texts of candidates are read again.
+def _shingled(texts: DataFrame, signed: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """(node, shingles) of some sets, each read from one of its texts."""
     chosen = signed.join(nodes, "node").groupBy("node").agg(F.min("_text_key").alias("_text_key"))
-    shingled = scratch.keep(
-        texts.join(scratch.keep(chosen), "_text_key")
-        .dropDuplicates(["node"])
-        .select("node", F.pandas_udf(_shingles, "array<long>")("text").alias("shingles"))
+    # The nodes grow with the texts, so they are never worth sending to every executor.
+    found = texts.join(scratch.keep(chosen).hint("merge"), "_text_key").dropDuplicates(["node"])
+    return scratch.keep(found.select("node", F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")))
+
+
+def _common_shingles(contested: DataFrame, shingled: DataFrame) -> DataFrame:
+    """(node, size, common): each set's shingles, and how many of them another of these sets has too."""
+    members = shingled.join(contested.select("node").distinct(), "node")
+    counted = members.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = counted.agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
+    own = alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    size = F.size("shingles")
+    return members.join(own, "node", "left").select(
+        "node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common")
     )
-    compared = pairs.join(shingled.toDF("a", "s_a"), "a").join(shingled.toDF("b", "s_b"), "b")
+
+
+def _verified(pairs: DataFrame, shingled: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The pairs whose shingle sets have at least the given Jaccard similarity."""
+    compared = scratch.keep(pairs).join(shingled.toDF("a", "s_a"), "a").join(shingled.toDF("b", "s_b"), "b")
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
     return scratch.keep(compared.where(common >= union * F.lit(similarity) - F.lit(1e-9)).select("a", "b"))
