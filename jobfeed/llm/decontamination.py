@@ -1,9 +1,9 @@
 """Benchmark decontamination: which documents hold passages of test items, by a prefix-filtered join.
 
 An item is looked for in windows of consecutive words.  A document that holds
-a window must hold its rarest word, so only that word joins windows and
-documents.  Position and length then say where the window would lie, and the
-words there are compared.
+a window must hold its two rarest words at their distance, so only those join
+windows and documents.  Position and length then say where the window would
+lie, and the words there are compared.
 """
 
 from __future__ import annotations
@@ -11,23 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import NOT_WORD, ascii_lower, row_key
+from jobfeed.llm.text import NOT_WORD, ascii_lower, public, row_key
 from jobfeed.session import Scratch
 
 WINDOW_WORDS = 13
+#: Rarest words of a window that a document must have in their places before the rest is compared.
+PREFIX_WORDS = 2
 #: A document is contaminated when at least this share of its words lies in windows.
 LEAST_SHARE = 0.05
 _ADDED = ("n_words", "n_hit", "items")
 
 
 def words(text: Column) -> Column:
-    """The words of a text in order; A to Z are not lower-cased."""
-    return F.filter(F.split(text, NOT_WORD), lambda w: w != "")
+    """The words of a text in order, as they are written; an empty string may follow the last one."""
+    return F.split(F.regexp_replace(text, f"^{NOT_WORD}", ""), NOT_WORD)
+
+
+def count_words(text: Column) -> Column:
+    """The number of words of a text; null for null."""
+    cut = words(text)
+    return (F.size(cut) - (F.element_at(cut, -1) == "").cast("int")).cast("long")
 
 
 def item_windows(items: DataFrame, text: str, item: str, size: int = WINDOW_WORDS) -> DataFrame:
     """(item, window): the distinct runs of ``size`` words of each item; a shorter item is one window."""
-    listed = items.select(F.col(item).alias("item"), words(ascii_lower(F.col(text))).alias("w")).where("size(w) > 0")
+    listed = items.select(F.col(item).alias("item"), F.filter(words(ascii_lower(F.col(text))), lambda w: w != "").alias("w")).where(
+        "size(w) > 0"
+    )
     length = F.least(F.size("w"), F.lit(size))
     starts = F.sequence(F.lit(1), F.size("w") - length + 1)
     return listed.select("item", F.explode(F.transform(starts, lambda i: F.slice("w", i, length))).alias("window")).distinct()
@@ -48,6 +58,7 @@ def find_contamination(
     with a null id counts for ``n_hit`` but is not listed.  Repeated rows get
     the same result.  Columns of ``docs`` with these three names are replaced.
     """
+    docs = public(docs)
     scratch = scratch or Scratch(docs.sparkSession)
     given = docs.drop(*_ADDED).withColumn("_key", row_key(text))
     sought = scratch.keep(item_windows(items, text, item, size))
@@ -64,23 +75,31 @@ def find_contamination(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # A window with a word that no document has drops out here.
-    rarest = scratch.keep(
+    ranked = (
         window_words.join(rarity, "word", "left")
         .groupBy("window")
-        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("r"))
-        .where("r.n > 0")
-        .select(F.col("r.word").alias("word"), F.col("r.at").alias("at"), F.size("window").alias("length"), F.xxhash64("window").alias("hash"))
-        .distinct()
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at"))).alias("r"))
+        .where(F.col("r")[0]["n"] > 0)
+    )
+    prefix = scratch.keep(
+        ranked.select(
+            F.size("window").alias("length"),
+            F.xxhash64("window").alias("hash"),
+            F.posexplode(F.slice("r", 1, PREFIX_WORDS)).alias("nth", "r"),
+        ).select("r.word", "r.at", "length", "hash", F.expr("shiftleft(1, nth)").alias("bit"))
     )
+    all_bits = F.expr(f"shiftleft(1, least(length, {PREFIX_WORDS})) - 1")
     places = (
         given.select("_key", F.posexplode(doc_words).alias("place", "word"))
-        .join(rarest, "word")
+        .join(prefix, "word")
         .where("place >= at")
-        .select("_key", (F.col("place") - F.col("at")).alias("start"), "length", "hash")
-        .distinct()
+        .groupBy("_key", (F.col("place") - F.col("at")).alias("start"), "length", "hash")
+        .agg(F.bit_or("bit").alias("bits"))
+        .where(F.col("bits") == all_bits)
     )
     candidates = scratch.keep(places.groupBy("_key").agg(F.collect_list(F.struct("start", "length", "hash")).alias("places")))
-    read = given.select("_key", F.col(text).alias("text")).join(candidates, "_key").select(
+    # Candidates grow with the documents, so they are never worth sending to every executor.
+    read = given.select("_key", F.col(text).alias("text")).join(candidates.hint("merge"), "_key").select(
         "_key", "places", words(ascii_lower(F.col("text"))).alias("w")
     )
     there = F.transform(
@@ -105,9 +124,8 @@ def find_contamination(
         .agg(spans.alias("spans"), F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
         .select("_key", covered.alias("n_hit"), "items")
     )
-    n_words = F.coalesce(F.size(words(F.col(text))), F.lit(0)).cast("long")
     return (
-        given.withColumn("n_words", F.when(F.col(text).isNull(), F.lit(0).cast("long")).otherwise(n_words))
+        given.withColumn("n_words", F.coalesce(count_words(F.col(text)), F.lit(0)))
         .join(scratch.keep(found), "_key", "left")
         .drop("_key")
         .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
