@@ -6,8 +6,7 @@ similarity join: shingles are ranked rarest first, and two sets with Jaccard
 at least ``t`` must share one of the first ``n - ceil(t * n) + 1`` shingles of
 each.  Identical shingle sets are collapsed first, so a text copied a million
 times is one set, not a million-squared pairs.  Clusters are the connected
-components of the similarity graph, found by iterated min-label propagation
-whose lineage is cut with checkpoints.
+components of the similarity graph.
 """
 
 from __future__ import annotations
@@ -17,12 +16,12 @@ from pyspark.sql import functions as F
 
 from jobfeed.functions.html import nfc
 from jobfeed.functions.text import SPACE_CLASS
+from jobfeed.operators.graph import connected_components
 from jobfeed.operators.util import feed_of
 from jobfeed.session import checkpoint_root
 
 JACCARD_THRESHOLD = 0.8
 SHINGLE_WORDS = 3
-MAX_ITERATIONS = 64
 # Slack for comparisons of small integer ratios against a fractional threshold.
 EPSILON = 1e-9
 
@@ -137,44 +136,13 @@ def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) ->
     return kept.select("set_a", "set_b", (F.col("common") / F.col("union")).alias("jaccard"))
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """(vertex, label): the least vertex id of each vertex's connected component.
-
-    Each round takes the least label among a vertex and its neighbours, then
-    follows labels one step further (pointer jumping), so the rounds needed
-    grow with the logarithm of the component diameter.  Labels are
-    checkpointed every round to keep lineage short; the loop stops when no
-    label changes.
-    """
-    undirected = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    # Both inputs are read every round, so they are materialized once.
-    undirected = materialize(undirected)
-    labels = materialize(vertices.select(F.col("vertex"), F.col("vertex").alias("label")))
-    for _ in range(max_iterations):
-        offered = undirected.join(labels.withColumnRenamed("vertex", "dst"), "dst").select(
-            F.col("src").alias("vertex"), "label"
-        )
-        proposed = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
-        jumped = proposed.alias("v").join(proposed.alias("l"), F.col("v.label") == F.col("l.vertex"), "left").select(
-            F.col("v.vertex").alias("vertex"), F.least(F.col("v.label"), F.coalesce(F.col("l.label"), F.col("v.label"))).alias("label")
-        )
-        updated = materialize(jumped)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
-
-
 def duplicate_clusters(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Posts in clusters of two or more near-duplicates, with the cluster id and size."""
     members, sets = shingle_sets(posts_with_text(dim))
     pairs = similar_set_pairs(sets, threshold)
-    components = connected_components(
-        pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")),
-        sets.select(F.col("set_id").alias("vertex")),
-    )
-    clustered = members.join(components.withColumnRenamed("vertex", "set_id"), "set_id")
+    # Only sets with a link are in the component table; any other set is its own cluster.
+    components = connected_components(pairs.select("set_a", "set_b")).withColumnRenamed("vertex", "set_id")
+    clustered = members.join(components, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
     sizes = clustered.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         clustered.join(sizes, "label")
