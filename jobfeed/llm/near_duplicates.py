@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.shingles import HASHES, shingle_hashes, signature
+from jobfeed.llm.shingles import HASHES, PARITY_BITS, parity, shingle_hashes, signature
 from jobfeed.llm.text import public, row_key
 from jobfeed.operators.graph import connected_components
 from jobfeed.session import Scratch
@@ -61,8 +61,15 @@ def _sign(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["node", "bands", "sketch"], index=texts.index).astype({"node": "Int64"})
 
 
-def _shingles(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingle_hashes(t).astype(np.int64) for t in texts], texts.index, object)
+def _few_enough_differ(similarity: float) -> Column:
+    """False only where sets a and b surely have too many shingles that the other lacks."""
+    least = reduce(add, [F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64)])
+    return least <= (F.col("size_a") + F.col("size_b")) * F.lit((1 - similarity) / (1 + similarity)) + F.lit(1e-9)
+
+
+def _shingles(texts: pd.Series) -> pd.DataFrame:
+    found = [(s.astype(np.int64), parity(s)) for s in map(shingle_hashes, texts)]
+    return pd.DataFrame(found, columns=["shingles", "parity"], index=texts.index)
 
 
 def group_near_duplicates(
@@ -157,7 +164,7 @@ def _find_links(
     strays = placed.where("part != hub_part").select("band").distinct()
     contested = scratch.keep(placed.join(strays, "band", "left_semi"))
     described = contested.join(sketches, "node").join(_common_shingles(contested, shingled), "node")
-    columns = ("node", "part", "sketch", "size", "common")
+    columns = ("node", "part", "sketch", "parity", "size", "common")
     side = lambda rows, name: rows.select("band", *[F.col(c).alias(f"{c}_{name}") for c in columns])
     # No more shingles can be common to both than either has in common with any set here.
     common = F.least("common_a", "common_b")
@@ -165,7 +172,7 @@ def _find_links(
     second = (
         side(described.where("part != hub_part"), "a")
         .join(side(described.where("node != hub"), "b"), "band")
-        .where((F.col("part_a") != F.col("part_b")) & enough & may_reach)
+        .where((F.col("part_a") != F.col("part_b")) & enough & may_reach & _few_enough_differ(similarity))
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .distinct()
     )
@@ -173,28 +180,30 @@ def _find_links(
 
 
 def _shingled(texts: DataFrame, signed: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """(node, shingles) of some sets, each read from one of its texts."""
+    """(node, shingles, parity) of some sets, each read from one of its texts."""
     chosen = signed.join(nodes, "node").groupBy("node").agg(F.min("_text_key").alias("_text_key"))
     # The nodes grow with the texts, so they are never worth sending to every executor.
     found = texts.join(scratch.keep(chosen).hint("merge"), "_text_key").dropDuplicates(["node"])
-    return scratch.keep(found.select("node", F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")))
+    shingles = F.pandas_udf(_shingles, "shingles array<long>, parity array<long>")
+    return scratch.keep(found.select("node", shingles("text").alias("s")).select("node", "s.*"))
 
 
 def _common_shingles(contested: DataFrame, shingled: DataFrame) -> DataFrame:
-    """(node, size, common): each set's shingles, and how many of them another of these sets has too."""
+    """(node, parity, size, common): each set's size, and how many of its shingles another of these sets has too."""
     members = shingled.join(contested.select("node").distinct(), "node")
     counted = members.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     alone = counted.agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
     own = alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
     size = F.size("shingles")
     return members.join(own, "node", "left").select(
-        "node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common")
+        "node", "parity", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common")
     )
 
 
 def _verified(pairs: DataFrame, shingled: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The pairs whose shingle sets have at least the given Jaccard similarity."""
-    compared = scratch.keep(pairs).join(shingled.toDF("a", "s_a"), "a").join(shingled.toDF("b", "s_b"), "b")
+    sets = shingled.select("node", "shingles")
+    compared = scratch.keep(pairs).join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
     return scratch.keep(compared.where(common >= union * F.lit(similarity) - F.lit(1e-9)).select("a", "b"))

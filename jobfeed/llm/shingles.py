@@ -14,6 +14,8 @@ SHINGLE_WORDS = 5
 HASHES = 256
 BANDS = 24
 BAND_ROWS = 4
+#: Bits that tell, for each bucket of shingles, whether a set has an odd number in it.
+PARITY_BITS = 1024
 
 _SEPARATORS = re.compile(NOT_WORD)
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -80,3 +82,13 @@ def signature(shingles: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     sums = np.array([shingles.sum(dtype=np.uint64)]) + np.uint64(len(shingles))
     whole = mix(np.bitwise_xor.reduce(shingles, keepdims=True) + mix(sums))
     return int(whole.astype(np.int64)[0]), keys.astype(np.int64), bits.view(np.int64)
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether the set has an odd number of shingles in each of PARITY_BITS buckets, as 64-bit numbers.
+
+    A shingle that only one of two sets has changes one bit, so two sets differ
+    in at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)

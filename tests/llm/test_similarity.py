@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from jobfeed.llm import near_duplicates, vector_links
+from jobfeed.llm.shingles import parity
 
 
 def components(ids, linked):
@@ -99,3 +100,13 @@ def test_vectors_are_linked_as_all_pairs_say(spark, monkeypatch, part):
     assert len(linked) > 100
     assert found == {i: (sum(i in pair for pair in linked), least[i]) for i in label}
     assert vector_links.link_vectors(df.limit(0)).count() == 0
+
+
+def test_parity_never_exceeds_the_number_of_differing_shingles():
+    draw = np.random.default_rng(5)
+    for size in (1, 30, 400, 5000):
+        pool = draw.integers(0, 1 << 63, size * 2).astype(np.uint64)
+        a, b = np.unique(pool[: size + size // 2]), np.unique(pool[size // 2 :])
+        bits = sum(int(x).bit_count() for x in (parity(a) ^ parity(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+        assert not (parity(a) ^ parity(a)).any()
