@@ -24,8 +24,13 @@ from jobfeed.functions.text import col_of
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Comments, script and style elements with their content, then any other tag.
-MARKUP_PATTERN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[a-z/!][^>]*>"
+# Comments, script and style elements with their content, then any other tag or
+# processing instruction.  What is left open ends with the text; ``>`` in a quoted
+# attribute value does not end a tag.
+MARKUP_PATTERN = (
+    r"(?is)<!--.*?(?:-->|(?!.))|<script\b.*?(?:</script\s*>|(?!.))|<style\b.*?(?:</style\s*>|(?!.))"
+    r"""|<[a-z/!?](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+)
 
 
 def _unescape(s: str | None) -> str | None:
@@ -52,7 +57,8 @@ def html_to_text(body: Column | str) -> Column:
     ``OneTwo``; white space and case are kept and null stays null.
     """
     stripped = strip_markup(body)
-    return F.when(stripped.contains("&"), unescape_entities(stripped)).otherwise(stripped)
+    # Only texts with a reference are sent to Python; the others go as nulls.
+    return F.coalesce(unescape_entities(F.when(stripped.contains("&"), stripped)), stripped)
 
 
 def _nfc(s: str | None) -> str | None:

@@ -48,7 +48,7 @@ def page_overlap(pages: DataFrame) -> DataFrame:
     """Statuses found on two or more distinct usable pages, with the first and last fetch."""
     usable = pages.where(status_page_reason().isNull())
     ids = usable.select("page_id", "fetched_at", F.explode(F.from_json("body", STATUS_PAGE)).alias("s")).select(
-        F.col("s.id").cast("bigint").alias("id"), "page_id", "fetched_at"
+        F.col("s.id").try_cast("bigint").alias("id"), "page_id", "fetched_at"
     ).where(F.col("id").isNotNull()).distinct()
     per_id = ids.groupBy("id").agg(
         F.count_distinct("page_id").alias("n_pages"),

@@ -2,7 +2,8 @@
 
 Each job lands its rows as JSON lines in a folder of its own run, creates the
 database and raw table when missing, and replaces the raw table from the
-landed rows.  A page that cannot be parsed is set aside, never fatal.
+landed rows.  A page that cannot be parsed is never fatal: it is listed, with the
+reason, in a table of rejected pages that each run replaces.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from jobfeed.operators.search import (
     phrase_search,
     recent_posts,
 )
-from jobfeed.schemas import RAW_CHAT, RAW_STATUS, RAW_TWEET
+from jobfeed.schemas import RAW_CHAT, RAW_STATUS, RAW_TWEET, REJECTED_PAGE
 from jobfeed.session import new_run_id, use_utc, warehouse_root
 from jobfeed.sources import catalog, files, pages
 from jobfeed.sources.feeds import read_table
@@ -31,6 +32,8 @@ DATABASE = "jobfeed"
 RAW_STATUS_TABLE = "raw_mastodon_jobs"
 RAW_TWEET_TABLE = "raw_twitter_jobs"
 RAW_CHAT_TABLE = "raw_slack_jobs"
+REJECTED_STATUS_PAGES = "rejected_status_pages"
+REJECTED_SEARCH_PAGES = "rejected_search_pages"
 
 
 def landing_folder(spark: SparkSession, feed: str) -> str:
@@ -47,7 +50,7 @@ def statuses_from_pages(status_pages: DataFrame, tag: str = STATUS_TAG, extra_ta
     """
     elements = pages.status_elements(status_pages)
     plain = elements.withColumn("content", html_to_text("content_html"))
-    kept = plain.where(hashtag_filter("content", tag, extra_tags)).withColumn("id", F.col("status_id").cast("bigint"))
+    kept = plain.where(hashtag_filter("content", tag, extra_tags)).withColumn("id", F.col("status_id").try_cast("bigint"))
     latest = latest_per_key(
         kept.where(F.col("id").isNotNull()),
         ["id"],
@@ -92,6 +95,8 @@ def land_and_replace(spark: SparkSession, rows: DataFrame, feed: str, database:
 def ingest_status_page_rows(spark: SparkSession, status_pages: DataFrame, database: str = DATABASE) -> DataFrame:
     """Saved status pages into the raw status table; returns the table."""
     use_utc(spark)
+    rejected = pages.rejected_status_pages(status_pages)
+    catalog.load_overwrite(spark, rejected, database, REJECTED_STATUS_PAGES, REJECTED_PAGE)
     rows = statuses_from_pages(status_pages)
     return land_and_replace(spark, rows, "statuses", database, RAW_STATUS_TABLE, RAW_STATUS)
 
@@ -99,6 +104,8 @@ def ingest_status_page_rows(spark: SparkSession, status_pages: DataFrame, databa
 def ingest_search_page_rows(spark: SparkSession, search_pages: DataFrame, database: str = DATABASE) -> DataFrame:
     """Saved search pages into the raw tweet table; returns the table."""
     use_utc(spark)
+    rejected = pages.rejected_search_pages(search_pages)
+    catalog.load_overwrite(spark, rejected, database, REJECTED_SEARCH_PAGES, REJECTED_PAGE)
     rows = tweets_from_pages(search_pages)
     return land_and_replace(spark, rows, "tweets", database, RAW_TWEET_TABLE, RAW_TWEET)
 

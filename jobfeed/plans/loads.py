@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from jobfeed.operators.history import latest_rows
 from jobfeed.schemas import RAW_STATUS_HISTORY, ddl
-from jobfeed.session import use_utc
+from jobfeed.session import new_run_id, use_utc
 from jobfeed.sources import catalog
 from jobfeed.sources.feeds import read_table
 
 DATABASE = "jobfeed"
 HISTORY_TABLE = "raw_mastodon_history"
 CURRENT_TABLE = "mastodon_current"
-# Hash buckets of the current-state table; a merge rewrites only the buckets its load touches.
-MERGE_BUCKETS = 64
 
 
 def append_status_load(spark: SparkSession, load: DataFrame, database: str = DATABASE, table: str = HISTORY_TABLE) -> DataFrame:
@@ -33,11 +31,11 @@ def load_status_into_empty(spark: SparkSession, load: DataFrame, database: str =
 
 
 def ensure_current_table(spark: SparkSession, database: str, table: str) -> str:
-    """The keyed current-state table, partitioned by the hash bucket of its key."""
+    """The keyed current-state table, partitioned by the day that its key tells."""
     catalog.ensure_database(spark, database)
     name = catalog.qualified(database, table)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(RAW_STATUS_HISTORY)}, bucket INT) USING parquet PARTITIONED BY (bucket)"
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(RAW_STATUS_HISTORY)}, day DATE) USING parquet PARTITIONED BY (day)"
     )
     return name
 
@@ -47,34 +45,35 @@ def merge_status_loads(
     loads: DataFrame,
     database: str = DATABASE,
     table: str = CURRENT_TABLE,
-    buckets: int = MERGE_BUCKETS,
 ) -> DataFrame:
     """Merge status loads into the current-state table keyed by id; the newest load wins.
 
-    New ids are inserted and known ids take the row of their newest load.  Only
-    the hash buckets that the loads touch are read and rewritten (dynamic
-    partition overwrite), so a small load costs a small rewrite however large
-    the table.  Merging a load again leaves the table unchanged, and batching
+    New ids are inserted and known ids take the row of their newest load.  A
+    status id holds its posting time in milliseconds above its lowest 16 bits,
+    and the table is partitioned by that day.  Only the days that the loads touch
+    are read and rewritten (dynamic partition overwrite), so a load of recent
+    statuses costs a small rewrite however large the table.  Merging a load again leaves the table unchanged, and batching
     does not change the result.
     """
     use_utc(spark)
     name = ensure_current_table(spark, database, table)
     columns = [f.name for f in RAW_STATUS_HISTORY.fields]
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    incoming = latest_rows(loads.select(*columns)).withColumn("bucket", bucket)
-    touched = incoming.select("bucket").distinct()
-    current = spark.table(name).join(touched, "bucket", "left_semi")
-    merged = latest_rows(current.select(*columns).unionByName(incoming.select(*columns))).withColumn("bucket", bucket)
+    day = F.timestamp_millis(F.shiftright("id", 16)).cast("date")
+    incoming = latest_rows(loads.select(*columns)).withColumn("day", day)
+    touched = incoming.select("day").distinct()
+    current = spark.table(name).join(touched, "day", "left_semi")
+    merged = latest_rows(current.select(*columns).unionByName(incoming.select(*columns))).withColumn("day", day)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.select(*columns, "bucket").write.insertInto(name, overwrite=True)
+        # One file for each day, or several for a large one.
+        merged.select(*columns, "day").hint("rebalance", F.col("day")).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.table(name).select(*columns)
 
 
 def upsert_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every load of the landed status history merged into the current-state table."""
+    """Every load of the landed status history merged into a current-state table of this run."""
     use_utc(spark)
-    return merge_status_loads(spark, read_table(spark, tables_dir, "toots"))
+    return merge_status_loads(spark, read_table(spark, tables_dir, "toots"), table=f"{CURRENT_TABLE}_{new_run_id()}")

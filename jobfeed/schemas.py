@@ -39,6 +39,16 @@ RAW_CHAT = T.StructType(
     ]
 )
 
+# A response page that ingestion set aside, and why.
+REJECTED_PAGE = T.StructType(
+    [
+        T.StructField("source_table", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 # One element of a saved status page: only the members the jobs read.
 STATUS_ELEMENT = T.StructType(
     [

@@ -48,9 +48,11 @@ def load_overwrite(spark: SparkSession, df: DataFrame, database: str, table: str
     """
     name = ensure_table(spark, database, table, schema)
     staging = qualified(database, f"{table}__staging_{new_run_id()}")
-    _conform(df, schema).write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.table(staging).write.insertInto(name, overwrite=True)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    try:
+        _conform(df, schema).write.format("parquet").saveAsTable(staging)
+        spark.table(staging).write.insertInto(name, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return name
 
 
@@ -79,11 +81,20 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Store a mart as a table, rebuilt in full on every call."""
+    """Store a mart as a table, rebuilt in full on every call.
+
+    The mart is computed into a staging table first, so a rebuild that fails
+    leaves the previous mart as it was.
+    """
     ensure_database(spark, database)
     name = qualified(database, table)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    staging = qualified(database, f"{table}__staging_{new_run_id()}")
+    try:
+        df.write.format("parquet").saveAsTable(staging)
+        writer = spark.table(staging).write.mode("overwrite").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return name
