@@ -36,6 +36,8 @@ TRAINING_TEXTS = 3000
 FEATURE_BITS = 11
 #: Characters of a text read at once.
 CHUNK = 1 << 20
+#: Texts whose features are held at once.
+BLOCK_TEXTS = 256
 _RESULT = "language string, score double"
 
 
@@ -123,6 +125,11 @@ class LanguageModel:
     languages: dict[str, OneVersusOne]
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
+        """The language and score of each text, a block of texts at a time so that memory stays small."""
+        blocks = [self._predict(texts.iloc[at : at + BLOCK_TEXTS]) for at in range(0, max(1, len(texts)), BLOCK_TEXTS)]
+        return pd.concat(blocks)
+
+    def _predict(self, texts: pd.Series) -> pd.DataFrame:
         found = [features(t) if t else None for t in texts]
         out = pd.DataFrame({"language": UNDETERMINED, "score": 0.0}, index=texts.index)
         known = np.array([f is not None for f in found], bool)
