@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import public
+from jobfeed.llm.text import batched, public
 
 #: Families of languages; a language not listed is a family of its own.
 FAMILIES = {
@@ -179,7 +179,7 @@ def _packed_features(text: str) -> Column:
         found = (features(t) for t in texts)
         return pd.Series([None if f is None else f.tobytes() for f in found], texts.index, object)
 
-    return F.pandas_udf(pack, "binary")(text)
+    return batched(pack, "binary")(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
@@ -197,5 +197,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     def predict(texts: pd.Series) -> pd.DataFrame:
         return model.predict(texts)
 
-    return kept.withColumn("_found", F.pandas_udf(predict, _RESULT)(F.col(text))).select(*[F.col(f"`{c}`") for c in kept.columns], "_found.language", "_found.score")
+    return kept.withColumn("_found", batched(predict, _RESULT)(F.col(text))).select(*[F.col(f"`{c}`") for c in kept.columns], "_found.language", "_found.score")
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobfeed.llm.shingles import HASHES, PARITY_BITS, parity, shingle_hashes, signature
-from jobfeed.llm.text import public, row_key
+from jobfeed.llm.text import batched, public, row_key
 from jobfeed.operators.graph import connected_components
 from jobfeed.session import Scratch
 
@@ -58,7 +58,8 @@ def _may_reach(a: str, b: str, similarity: float, tolerance: float) -> Column:
 
 def _sign(texts: pd.Series) -> pd.DataFrame:
     found = [signature(s) if len(s) else (None, None, None) for s in map(shingle_hashes, texts)]
-    return pd.DataFrame(found, columns=["node", "bands", "sketch"], index=texts.index).astype({"node": "Int64"})
+    # As objects first: next to a null, pandas would turn the 64-bit numbers into floats and round them.
+    return pd.DataFrame(found, columns=["node", "bands", "sketch"], index=texts.index, dtype=object).astype({"node": "Int64"})
 
 
 def _few_enough_differ(similarity: float) -> Column:
@@ -94,7 +95,7 @@ def group_near_duplicates(
     docs = public(docs)
     scratch = scratch or Scratch(docs.sparkSession)
     given = docs.drop(*_ADDED).withColumn("_text_key", row_key(text))
-    sign = F.pandas_udf(_sign, "node long, bands array<long>, sketch array<long>")
+    sign = batched(_sign, "node long, bands array<long>, sketch array<long>")
     signed = scratch.keep(
         given.select("_text_key", sign(F.col(text)).alias("s")).select("_text_key", "s.*").where("node is not null")
     )
@@ -184,7 +185,7 @@ def _shingled(texts: DataFrame, signed: DataFrame, nodes: DataFrame, scratch: Sc
     chosen = signed.join(nodes, "node").groupBy("node").agg(F.min("_text_key").alias("_text_key"))
     # The nodes grow with the texts, so they are never worth sending to every executor.
     found = texts.join(scratch.keep(chosen).hint("merge"), "_text_key").dropDuplicates(["node"])
-    shingles = F.pandas_udf(_shingles, "shingles array<long>, parity array<long>")
+    shingles = batched(_shingles, "shingles array<long>, parity array<long>")
     return scratch.keep(found.select("node", shingles("text").alias("s")).select("node", "s.*"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ def row_key(*columns: Column | str) -> Column:
     return F.xxhash64(*columns)
 
 
+def batched(function: Callable, returns: str) -> Callable:
+    """A pandas function as a column function that runs once for each row.
+
+    Spark moves a filter on the result of a deterministic function below it and
+    so runs the function twice, with twice the Python workers.
+    """
+    return F.pandas_udf(function, returns).asNondeterministic()
+
+
 def public(rows: DataFrame) -> DataFrame:
     """The rows without columns whose names start with an underscore: those names are the operators' own."""
     return rows.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("_")])

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from jobfeed.llm import near_duplicates, vector_links
@@ -66,6 +67,11 @@ def test_groups_are_the_connected_similar_texts(spark):
     assert near_duplicates.group_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_identity_of_a_set_does_not_depend_on_its_batch():
+    alone, beside_empty = (near_duplicates._sign(pd.Series(t))["node"][0] for t in (["one two"], ["one two", ""]))
+    assert alone == beside_empty
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     limits = near_duplicates.most_differing_bits(0.8, 1e-6)
     assert limits == sorted(limits)
