@@ -9,6 +9,9 @@ A band that thousands of near copies share would give millions of pairs.  So
 each set is first compared with the most typical set of each of its bands
 only.  Then only those that this did not connect are compared with the others
 in their bands.  No connection is lost, and the pairs stay in proportion to the texts.
+
+All similar pairs of a set lie within its group.  They are counted there exactly, in
+blocks of bounded size, and only the counts leave a block, never the pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ from jobfeed.session import Scratch
 SIMILARITY = 0.8
 #: A candidate is dropped when it is less likely than this to reach the threshold.
 TOLERANCE = 1e-6
+#: Sets of one group, and shingles in them, that a task compares at once; larger groups are split into parts that meet in pairs.
+PART = 2000
+PART_SHINGLES = 2_000_000
+#: Shingles whose holders are compared at once.
+_COLUMNS = 4096
 _ADDED = ("group_id", "n_links", "group_key")
 
 
@@ -85,8 +93,8 @@ def group_near_duplicates(
 
     Documents are in one group if a chain of texts connects them in which each
     next one has at least the given Jaccard similarity.  ``group_id`` is the least
-    ``doc`` of the group, ``n_links`` the number of different texts that the
-    document's text was found to be linked with, and ``group_key`` a number that only this group has.
+    ``doc`` of the group, ``n_links`` the number of other shingle sets in the group that have at
+    least the given similarity with the document's, and ``group_key`` a number that only this group has.
 
     A null or empty text, or one without a word, is like no other: its group is
     itself and its key null.  Repeated rows are in one group.  Columns of
@@ -100,12 +108,9 @@ def group_near_duplicates(
         given.select("_text_key", sign(F.col(text)).alias("s")).select("_text_key", "s.*").where("node is not null")
     )
     sets = scratch.keep(signed.dropDuplicates(["node"]).select("node", "bands", "sketch"))
-    links = _find_links(given.select("_text_key", F.col(text).alias("text")), signed, sets, similarity, tolerance, scratch)
+    links, shingled = _find_links(given.select("_text_key", F.col(text).alias("text")), signed, sets, similarity, tolerance, scratch)
     components = connected_components(links, scratch)
-    both = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-    linked = both.groupBy("node").agg(F.count(F.lit(1)).alias("n_links")).join(
-        components.withColumnRenamed("vertex", "node"), "node"
-    )
+    linked = scratch.keep(_count_links(components.withColumnRenamed("vertex", "node"), shingled, similarity))
     nodes = (
         signed.select("_text_key", "node")
         .distinct()
@@ -129,8 +134,8 @@ def group_near_duplicates(
 
 def _find_links(
     texts: DataFrame, signed: DataFrame, sets: DataFrame, similarity: float, tolerance: float, scratch: Scratch
-) -> DataFrame:
-    """Verified links (a, b) that connect all sets which links of any kind connect."""
+) -> tuple[DataFrame, DataFrame]:
+    """Verified links (a, b) that connect all sets which links of any kind connect, and the shingles of these sets."""
     banded = sets.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowd = scratch.keep(banded.join(shared, "band"))
@@ -177,7 +182,81 @@ def _find_links(
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .distinct()
     )
-    return scratch.keep(first.unionByName(_verified(second, shingled, similarity, scratch)))
+    return scratch.keep(first.unionByName(_verified(second, shingled, similarity, scratch))), shingled
+
+
+def _count_links(components: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+    """(node, component, n_links): with how many other sets of its component each set is similar enough."""
+    members = components.join(shingled.select("node", "shingles"), "node")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART, F.sum(F.size("shingles")) / PART_SHINGLES)).cast("int")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts"))
+    # What connects two sets is one link.
+    pairs = components.join(sizes.where("n = 2"), "component").select("node", "component", F.lit(1).cast("long").alias("n_links"))
+    meeting = (
+        members.join(sizes.where("n > 2"), "component")
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("component", "node", "shingles", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        return _block_counts(block, similarity)
+
+    counted = meeting.groupBy("component", "low", "high").applyInPandas(count, "node long, component long, n long")
+    return pairs.unionByName(counted.groupBy("node", "component").agg(F.sum("n").alias("n_links")))
+
+
+def _block_counts(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """How many sets of the other part, or of the only one, each set of a block is similar enough to."""
+    second = (block["part"] != block["low"]).to_numpy()
+    order = np.argsort(second, kind="stable")
+    sets = [block["shingles"].iat[i] for i in order]
+    sizes = np.array([len(s) for s in sets])
+    rows = int((~second).sum())
+    start = rows if block["low"].iat[0] != block["high"].iat[0] else 0
+    common = _common_counts(sets, sizes, rows, start)
+    linked = common >= (sizes[:rows, None] + sizes[start:] - common) * similarity - 1e-9
+    if not start:
+        linked = np.triu(linked, 1)
+    counts = np.zeros(len(sets), np.int64)
+    counts[:rows] += linked.sum(1)
+    counts[start:] += linked.sum(0)
+    return pd.DataFrame({"node": block["node"].to_numpy()[order], "component": block["component"].to_numpy(), "n": counts})
+
+
+def _common_counts(sets: list[np.ndarray], sizes: np.ndarray, rows: int, start: int) -> np.ndarray:
+    """How many shingles each of the first ``rows`` sets shares with each set from ``start`` on; of two sets in both, the earlier is the row.
+
+    Shingles that many sets hold are counted by matrix products, the others
+    by going through their pairs of holders, so neither kind can take long.
+    """
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.bincount(shingle)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    common = np.zeros((rows, len(sets) - start), np.float32)
+    many = max(2, len(sets) // 16)
+
+    often = np.flatnonzero(holders > many)
+    place = np.full(len(holders), -1)
+    place[often] = np.arange(len(often))
+    at = place[shingle]
+    for first in range(0, len(often), _COLUMNS):
+        some = (at >= first) & (at < first + _COLUMNS)
+        holds = np.zeros((len(sets), min(_COLUMNS, len(often) - first)), np.float32)
+        holds[owner[some], at[some] - first] = 1
+        common += holds[:rows] @ holds[start:].T
+
+    some = np.flatnonzero((holders[shingle] > 1) & (holders[shingle] <= many))
+    some = some[np.argsort(shingle[some], kind="stable")]
+    shingle, owner = shingle[some], owner[some]
+    for apart in range(1, many):
+        same = np.flatnonzero(shingle[apart:] == shingle[:-apart])
+        if not len(same):
+            break
+        a, b = owner[same], owner[same + apart]
+        met = (a < rows) & (b >= start)
+        np.add.at(common, (a[met], b[met] - start), 1)
+    return common
 
 
 def _shingled(texts: DataFrame, signed: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:

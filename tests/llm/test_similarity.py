@@ -49,7 +49,9 @@ def made_up_texts():
     return texts + texts[:3] + ["one two", "One,  two!", "one", "", None, None, " - ", "long text " * 40000]
 
 
-def test_groups_are_the_connected_similar_texts(spark):
+@pytest.mark.parametrize("part", [2000, 40])
+def test_groups_are_the_connected_similar_texts(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART", part)
     texts = made_up_texts()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, group_id string")
     found = {r.doc_id: r for r in near_duplicates.group_near_duplicates(df).collect()}
@@ -62,8 +64,12 @@ def test_groups_are_the_connected_similar_texts(spark):
     ]
     assert len(linked) > 1000
     assert {i: r.group_id for i, r in found.items()} == components(range(len(texts)), linked)
-    different = {k for i, j in linked if sets[i] != sets[j] for k in (i, j)}
-    assert all((found[i].n_links > 0) == (i in different) for i in found)
+    similar = {i: set() for i in found}
+    for i, j in linked:
+        if sets[i] != sets[j]:
+            similar[i].add(frozenset(sets[j]))
+            similar[j].add(frozenset(sets[i]))
+    assert {i: r.n_links for i, r in found.items()} == {i: len(s) for i, s in similar.items()}
     assert near_duplicates.group_near_duplicates(df.limit(0)).count() == 0
 
 
