@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 #: Texts and sentences without any of these words state no licence.
 HINT = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|liab|public domain|all rights reserved|endorse"
 
+_SPDX_NAME = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+_SPDX_TERM = rf"[ \t(]*{_SPDX_NAME}(?:[ \t]+with[ \t]+{_SPDX_NAME})?[ \t)]*"
+#: A licence tag of a source file, with one licence or several joined by AND and OR.
+SPDX_TAG = rf"(?i)SPDX-License-Identifier:{_SPDX_TERM}(?:(?<=[ \t)])(?:and|or)(?=[ \t(]){_SPDX_TERM})*"
+#: Each licence of such a tag; what follows WITH is an exception, not a licence.
+SPDX_LICENSE = rf"(?i)(?:identifier:|[ \t)](?:and|or)(?=[ \t(]))[ \t(]*({_SPDX_NAME})"
+
 #: Known licence sentences: identifier, and the normalised sentence as a pattern.
 #: Normalised means lower case, with every run of other characters than letters, digits and points as one space.
 #: What the first group holds, a version, is added to the identifier.
@@ -71,6 +78,8 @@ RULES = (
     ("Public-Domain", "public-domain,"),
     ("All-Rights-Reserved", "(?:copyright,)?rights-reserved,"),
 )
+#: Begins the sentence identifier of an SPDX tag; the licence's own name follows.
+SPDX = "spdx:"
 _VERSION = "((?:-[0-9][0-9.]*)?)"
 _ADDED = ("licenses", "license_sentences")
 
@@ -83,13 +92,23 @@ def normalised(sentence: Column) -> Column:
 def sentences(text: Column) -> Column:
     """The sentences of a text that hold a licence word, in order.
 
-    A sentence ends at ``.``, ``!`` or ``?`` before white space, or at a blank line.  One that
+    A sentence ends at ``.``, ``!`` or ``?`` before white space, or at a blank line, but not
+    within a version such as ``v. 2.0``.  An SPDX tag is a sentence for each licence in it.  One that
     spans lines and is not known as a whole may be several statements without
     points, so its lines are taken one by one.
     """
-    cut = F.filter(F.split(text, r"(?<=[.!?])\s+|\n\s*\n"), lambda s: s.rlike(HINT))
+    apart = F.regexp_replace(text, SPDX_TAG, "\n\n$0\n\n")
+    cut = F.filter(F.split(apart, r"(?<=[.!?])(?!(?<=\b[vV]\.)\s+[0-9])\s+|\n\s*\n"), lambda s: s.rlike(HINT))
+    tagged = lambda s: F.transform(
+        F.regexp_extract_all(s, F.lit(SPDX_LICENSE), F.lit(1)), lambda name: F.concat(F.lit("SPDX-License-Identifier: "), name)
+    )
     return F.flatten(
-        F.transform(cut, lambda s: F.when(sentence_id(s).isNotNull(), F.array(s)).otherwise(F.split(s, "\n")))
+        F.transform(
+            cut,
+            lambda s: F.when(s.rlike(f"^{SPDX_TAG}$"), tagged(s))
+            .when(sentence_id(s).isNotNull(), F.array(s))
+            .otherwise(F.split(s, "\n")),
+        )
     )
 
 
@@ -104,15 +123,16 @@ def sentence_id(sentence: Column) -> Column:
             version = F.regexp_replace(F.regexp_extract(plain, whole, 1), r"\.$", "")
             identifier = F.concat(identifier, F.when(version != "", F.concat(F.lit("-"), version)).otherwise(""))
         known = F.when(plain.rlike(whole), identifier).otherwise(known)
-    return known
+    spdx = F.regexp_extract(sentence, f"^(?i:SPDX-License-Identifier): ({_SPDX_NAME})$", 1)
+    return F.when(spdx.isin("", "NONE", "NOASSERTION"), known).otherwise(F.concat(F.lit(SPDX), spdx))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``license_sentences`` and ``licenses``, two arrays of strings.
 
     The first has the identifiers of the known licence sentences in order, the
-    second the licences they state, each once, in the order of the rules.  A
-    sentence counts for one rule only.
+    second the licences they state, each once, in the order of the rules; those that
+    only SPDX tags name come last, as written there.  A sentence counts for one rule only.
 
     A text that is null, empty or states no licence has two empty arrays.
     Repeated rows stay.  Columns of ``docs`` with these two names are replaced.
@@ -142,7 +162,9 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             F.concat(state["names"], F.array_distinct(named)).alias("names"),
         )
 
-    names = F.aggregate(rules, start, apply_rule, lambda state: F.array_distinct(state["names"]))
+    tags = F.filter("license_sentences", lambda s: s.startswith(SPDX))
+    tagged = F.transform(tags, lambda s: F.substring(s, len(SPDX) + 1, 1 << 30))
+    names = F.aggregate(rules, start, apply_rule, lambda state: F.array_distinct(F.concat(state["names"], tagged)))
     return (
         docs.drop(*_ADDED)
         .withColumn("license_sentences", F.coalesce(found, none))
