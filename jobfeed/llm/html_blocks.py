@@ -12,8 +12,10 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol optgroup option p pre search section select summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is no text of the page.
-HIDDEN_TAGS = frozenset("script style noscript template textarea title svg math iframe object canvas audio video".split())
+#: Elements whose content is no text of the page.  Annotations repeat a formula in another notation, which browsers do not show.
+HIDDEN_TAGS = frozenset(
+    "script style noscript template textarea title svg annotation annotation-xml iframe object canvas audio video".split()
+)
 #: Elements that have no content and so no end.
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of these kinds ends where one of the listed ones begins.
@@ -83,10 +85,10 @@ def leaf_blocks(html: str) -> list[Block]:
                 if inner is not None:
                     del opened[inner:]
         elif name in HIDDEN_TAGS:
-            if not tag[3].endswith("/") or name not in ("svg", "math"):
+            if not tag[3].endswith("/") or name not in ("svg", "annotation", "annotation-xml"):
                 end = re.compile(rf"</{re.escape(name)}(?:[\s/][^>]*)?>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
-            parts.append(" " if name in ("svg", "math", "iframe") else "")
+            parts.append(" " if name in ("svg", "iframe") else "")
         elif name == "br":
             parts.append(" ")
         elif name == "a":

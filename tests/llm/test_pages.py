@@ -37,3 +37,9 @@ def test_blocks_of_broken_markup():
     assert texts("<!-- never closed <p>b") == []
     assert texts("x" * 10**6 + "<" * 1000) == ["x" * 10**6 + "<" * 1000]
     assert len(texts("<div>a" * 3000)) == 3000
+
+
+def test_formulas_are_read_within_their_block():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding='x'>E = m</annotation></semantics></math>"
+    blocks = html_blocks.leaf_blocks(f"<p>Here {formula} holds.<p>An empty one:<math/> none")
+    assert [b.text for b in blocks] == ["Here E=m holds.", "An empty one: none"]
