@@ -133,6 +133,15 @@ def hourly_hashtag_counts(hits: DataFrame) -> DataFrame:
     return hits.groupBy("hour", "tag").agg(F.count_distinct("id").alias("n_posts"))
 
 
+def _closed_before(spark: SparkSession, loads: str, late_limit_hours: int, batches: int | None = None) -> str | None:
+    """The hour before which no counted row can still land, after all batches or the first few."""
+    seen = spark.read.schema("latest timestamp, batch bigint").parquet(loads)
+    if batches is not None:
+        seen = seen.where(F.col("batch") < batches)
+    bound = F.date_trunc("hour", F.max("latest") - F.expr(f"INTERVAL {late_limit_hours} HOURS"))
+    return seen.agg(bound.cast("string").alias("bound")).first()["bound"]
+
+
 def stream_hourly_hashtags(
     spark: SparkSession,
     landing: str,
@@ -141,52 +150,53 @@ def stream_hourly_hashtags(
     late_limit_hours: int = LATE_LIMIT_HOURS,
     max_files_per_trigger: int | None = None,
 ) -> str | None:
-    """Append each closed hour's hashtag counts to ``target``; returns the final watermark.
+    """Append each closed hour's hashtag counts to ``target``; returns the hour before which all are closed.
+
+    Rows landing more than ``late_limit_hours`` after posting are left out.  An
+    hour is closed once rows loaded that much after its end have landed, so
+    files must land in load order.  The time of posting closes nothing: a post
+    dated in the future hides no other.
 
-    Rows landing more than ``late_limit_hours`` after posting are left out.
-    The watermark trails the newest post by the same limit, so once it passes
-    an hour no counted row can still arrive for it and the hour is appended.
-    Repeated landings of a status are removed in state before counting.
+    Hits wait in the checkpoint folder, by day, until their hour is closed.  Every
+    batch writes folders of its own, so a repeated batch replaces what it wrote.
     """
     use_utc(spark)
-    hits = (
-        counted_hashtags(status_stream(spark, landing, max_files_per_trigger), late_limit_hours)
-        .withWatermark("created_at", f"{late_limit_hours} hours")
-        .dropDuplicates(["id", "tag", "created_at"])
-    )
-    hourly = (
-        hits.groupBy(F.window("created_at", "1 hour").alias("w"), "tag")
-        .agg(F.count(F.lit(1)).alias("n_posts"))
-        .select(F.col("w.start").alias("hour"), "tag", "n_posts")
-    )
+    hits, loads = f"{checkpoint}/hits", f"{checkpoint}/loads"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        found = counted_hashtags(batch, late_limit_hours).select("hour", "tag", "id", F.to_date("hour").alias("day")).distinct()
+        found.write.mode("overwrite").partitionBy("day").parquet(f"{hits}/batch={batch_id}")
+        batch.agg(F.max("loaded_at").alias("latest")).write.mode("overwrite").parquet(f"{loads}/batch={batch_id}")
+        start = _closed_before(session, loads, late_limit_hours, batch_id)
+        end = F.lit(_closed_before(session, loads, late_limit_hours, batch_id + 1)).cast("timestamp")
+        closed = session.read.schema(found.schema).parquet(hits).where((F.col("day") <= F.to_date(end)) & (F.col("hour") < end))
+        if start:
+            start = F.lit(start).cast("timestamp")
+            closed = closed.where((F.col("day") >= F.to_date(start)) & (F.col("hour") >= start))
+        hourly_hashtag_counts(closed).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
     query = (
-        hourly.writeStream.format("parquet")
-        .option("path", target)
+        status_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
+    return _closed_before(spark, loads, late_limit_hours)
 
 
 def final_hourly_counts(
-    spark: SparkSession, target: str, landing: str, watermark: str | None, late_limit_hours: int = LATE_LIMIT_HOURS
+    spark: SparkSession, target: str, landing: str, closed_before: str | None, late_limit_hours: int = LATE_LIMIT_HOURS
 ) -> DataFrame:
     """The complete hourly table once every file has landed.
 
-    The closed hours come from ``target``; the hours the watermark has not yet
-    closed are counted in batch from the tail of the landing folder (posts
-    from an hour before the watermark on), and only for hours not already
-    closed.
+    The closed hours come from ``target``; those from ``closed_before`` on are
+    counted in batch from the landing folder.
     """
-    closed = spark.read.schema("hour timestamp, tag string, n_posts bigint").parquet(target)
+    closed = spark.read.schema("hour timestamp, tag string, n_posts bigint").parquet(target).select("hour", "tag", "n_posts")
     landed = spark.read.schema(RAW_STATUS_HISTORY).parquet(landing)
-    if watermark:
-        start = F.date_trunc("hour", F.lit(watermark).cast("timestamp")) - F.expr("INTERVAL 1 HOUR")
-        landed = landed.where(F.col("created_at") >= start)
-    tail = hourly_hashtag_counts(counted_hashtags(landed, late_limit_hours))
-    still_open = tail.join(closed.select("hour").distinct(), "hour", "left_anti")
-    return closed.unionByName(still_open)
+    if closed_before:
+        landed = landed.where(F.col("created_at") >= F.lit(closed_before).cast("timestamp"))
+    return closed.unionByName(hourly_hashtag_counts(counted_hashtags(landed, late_limit_hours)))
