@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm import decontamination, languages, licenses, main_text, near_duplicates, packing, secrets, site_lines, url_rules, vector_links
+from jobfeed.llm import (
+    decontamination,
+    languages,
+    licenses,
+    main_text,
+    near_duplicates,
+    packing,
+    periods,
+    secrets,
+    shards,
+    site_lines,
+    url_rules,
+    vector_links,
+)
 from jobfeed.sources.feeds import read_table
 
 #: The site rules of the crawl: host, start of path, verdict.
@@ -17,6 +30,8 @@ SITE_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+#: Shards that the corpus is stored in.
+SHARDS = 16
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +138,45 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document and its place there, so that all shards have nearly the same number of bytes.
+
+    ``law`` names what is balanced.  Documents stay where they are only as long as the number of shards
+    does, so there is no ``grown_shard``.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return shards.shard_records(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """For each document, how many periodic runs it has, the one that repeats most often, and digests of all runs
+    and of the text without their repeats.
+
+    Exponents are compared as fractions; the first run of several with the same one is named.
+    """
+    found = periods.find_periodic_runs(docs.select("doc_id", "text"))
+    more = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    order = lambda a, b: F.when(more(a, b) != 0, F.signum(more(a, b))).otherwise(
+        F.signum(F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]))
+    ).cast("int")
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.get(F.array_sort("runs", order), F.lit(0)).alias("most"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
