@@ -49,6 +49,26 @@ def clean_text(text: Column | str) -> Column:
     return F.replace(t, F.lit("&amp"), F.lit("&"))
 
 
+# A link in a chat message, and one with a label: <https://example.com|label>.
+CHAT_LINK = r"<(https?://[^<>|]*)>"
+LABELLED_CHAT_LINK = r"<(https?://[^<>|]*)\|([^<>]+)>"
+
+
+def spell_out_markup(text: Column | str) -> Column:
+    """A post without noise characters, its chat links and character references written out for a reader."""
+    t = F.translate(col_of(text), REPLACEMENT_CHAR + "*", "")
+    t = F.regexp_replace(t, LABELLED_CHAT_LINK, "$2 ($1)")
+    t = F.regexp_replace(t, CHAT_LINK, "$1")
+    # '&amp;lt;' must give '&lt;', so ampersands come last.
+    t = F.replace(F.replace(t, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">"))
+    return F.regexp_replace(t, "&amp;?", "&")
+
+
+def single_spaced(text: Column | str) -> Column:
+    """Every run of white space as one space, and none at the ends."""
+    return F.trim(F.regexp_replace(col_of(text), f"[{SPACE_CLASS}]+", " "))
+
+
 def contains_any(text: Column | str, keywords: Iterable[str]) -> Column:
     """True when the lower-cased text contains any keyword; false for null text."""
     lowered = F.lower(col_of(text))

@@ -68,3 +68,16 @@ def latest_rows(history: DataFrame, key: str = "id", order: str = "loaded_at") -
     others = [c for c in history.columns if c != key]
     best = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order))
     return history.groupBy(key).agg(best.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def version_spans(rows: DataFrame, values: list[str], key: str = "id", start: str = "valid_from") -> DataFrame:
+    """The versions of each key with the span in which each held: ``start`` to ``valid_to``, null for the last.
+
+    A row starts a version when any of ``values`` differs from the key's row before it; nulls equal
+    nulls.  Rows of one key and time are copies and are combined before the shuffle.
+    """
+    loaded = rows.groupBy(key, start).agg(F.max(F.struct(*values)).alias("_now"))
+    order = Window.partitionBy(key).orderBy(start)
+    before = F.lag(F.struct("_now")).over(order)
+    starts = loaded.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before._now") != F.col("_now")))
+    return starts.withColumn("valid_to", F.lead(start).over(order)).select(key, "_now.*", start, "valid_to")

@@ -5,22 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.functions.text import FLAG_KEYWORDS, contains_any
+from jobfeed.functions.html import nfc
+from jobfeed.functions.metrics import share
+from jobfeed.functions.text import FLAG_KEYWORDS, SPACE_CLASS, WORD_CHARS, contains_any
+from jobfeed.functions.time import to_datetime, week_start
+from jobfeed.operators.util import with_totals
 
 MASTODON = "mastodon"
 TWITTER = "twitter"
 FLAG_NAMES = ("contract", "parttime", "remote")
 
 
-def latest_post_texts(toots: DataFrame, tweets: DataFrame, require_text: bool = False) -> DataFrame:
+def landed_posts(toots: DataFrame, tweets: DataFrame) -> DataFrame:
+    """The landed rows of both API feeds as (source, post_ref, text, created_at, loaded_at)."""
+    columns = lambda source, text: [
+        F.lit(source).alias("source"), F.col("id").cast("string").alias("post_ref"), F.col(text).alias("text"), "created_at", "loaded_at"
+    ]
+    return toots.select(*columns(MASTODON, "content")).unionByName(tweets.select(*columns(TWITTER, "text")))
+
+
+def latest_post_texts(
+    toots: DataFrame, tweets: DataFrame, require_text: bool = False, labels: DataFrame | None = None
+) -> DataFrame:
     """One row per post (source, post_ref) with the text of its latest landed row.
 
+    With ``labels`` only labelled posts are read on, so that no other text is shuffled.
+
     With ``require_text`` only rows with a non-null text are considered, so a
     post whose latest row lost its text keeps an earlier one.
     """
-    statuses = toots.select(F.lit(MASTODON).alias("source"), F.col("id").cast("string").alias("post_ref"), F.col("content").alias("text"), "loaded_at")
-    twitter = tweets.select(F.lit(TWITTER).alias("source"), F.col("id").cast("string").alias("post_ref"), F.col("text"), "loaded_at")
-    rows = statuses.unionByName(twitter)
+    rows = landed_posts(toots, tweets)
+    if labels is not None:
+        rows = rows.join(labels.select("source", "post_ref").distinct(), ["source", "post_ref"], "left_semi")
     if require_text:
         rows = rows.where(F.col("text").isNotNull())
     latest = F.max_by(F.struct("text"), "loaded_at")
@@ -70,3 +86,44 @@ def flag_accuracy(labels: DataFrame, posts: DataFrame) -> DataFrame:
         F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")).alias("recall"),
     )
+
+
+def label_coverage_weekly(labels: DataFrame, toots: DataFrame, tweets: DataFrame) -> DataFrame:
+    """Per week of posting: posts, posts with a label, and their share in percent."""
+    latest = F.max_by(F.struct("created_at"), "loaded_at")
+    posts = landed_posts(toots, tweets).groupBy("source", "post_ref").agg(latest.alias("latest"))
+    known = labels.select("source", "post_ref", F.lit(1).alias("labelled")).distinct()
+    weekly = (
+        posts.join(known, ["source", "post_ref"], "left")
+        .groupBy(week_start(to_datetime("latest.created_at")).alias("week"))
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.count("labelled").alias("n_labelled"))
+    )
+    return weekly.withColumn("share_labelled", share("n_labelled", "n_posts"))
+
+
+def terms(text):
+    """The distinct words of a text, lower-cased, and its phrases of two words with only white space between."""
+    # What is neither a word nor white space stands between words and keeps them apart.
+    parts = F.regexp_extract_all(nfc(text), F.lit(f"[{WORD_CHARS}]+|[^{WORD_CHARS}{SPACE_CLASS}]+"), 0)
+    is_word = lambda p: p.rlike(f"^[{WORD_CHARS}]")
+    pairs = F.arrays_zip(parts, F.slice(parts, F.lit(2), F.greatest(F.size(parts), F.lit(1))))
+    neighbours = F.filter(pairs, lambda p: is_word(p["0"]) & F.coalesce(is_word(p["1"]), F.lit(False)))
+    phrases = F.transform(neighbours, lambda p: F.lower(F.concat_ws(" ", p["0"], p["1"])))
+    return F.array_distinct(F.concat(F.transform(F.filter(parts, is_word), F.lower), phrases))
+
+
+def search_term_candidates(labels: DataFrame, posts: DataFrame) -> DataFrame:
+    """How well each word and phrase of the labelled posts marks job announcements: its precision and recall."""
+    examples = labelled_posts(labels, posts).where(F.col("text").isNotNull()).select("is_job_ad", "text")
+    counts = (
+        examples.select("is_job_ad", F.explode(terms(F.col("text"))).alias("term"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("n_examples"), F.count_if("is_job_ad").alias("n_job_ads"))
+    )
+    return with_totals(counts, examples.agg(F.count_if("is_job_ad").alias("all_ads"))).select(
+        "term",
+        "n_examples",
+        "n_job_ads",
+        (F.col("n_job_ads") / F.col("n_examples")).alias("precision"),
+        F.try_divide(F.col("n_job_ads").cast("double"), F.col("all_ads").cast("double")).alias("recall"),
+    )

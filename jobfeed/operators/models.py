@@ -22,7 +22,6 @@ SLACK_LABEL_PREFIX = "Slack - "
 TWITTER_LABEL = "Twitter"
 MASTODON_LABEL = "Mastodon"
 
-STG_COLUMNS = ("job_id", "job_text", "source", "timestamp")
 DIM_COLUMNS = ("job_id", "job_text", "is_contract", "is_parttime", "is_remote", "source", "timestamp")
 FLAG_COLUMNS = ("is_contract", "is_parttime", "is_remote")
 
@@ -82,8 +81,8 @@ def source_label(workspace: Column | str) -> Column:
     return F.concat(F.lit(SLACK_LABEL_PREFIX), w)
 
 
-def dedup_keep_latest(src_tweets: DataFrame) -> DataFrame:
-    """One tweet per space-free text: the latest, null times last, ties to the greater id.
+def latest_copies(src_tweets: DataFrame) -> DataFrame:
+    """(dedup_key, kept): per space-free text, the latest tweet; null times last, ties to the greater id.
 
     Written as a grouped ``max`` over a struct rather than a ranking window:
     the aggregate combines map-side, so a text copied a million times costs one
@@ -91,38 +90,51 @@ def dedup_keep_latest(src_tweets: DataFrame) -> DataFrame:
     Struct ordering puts null first, which makes a null time lose.
     """
     best = F.max(F.struct(F.col("timestamp"), F.col("tweet_id"), F.col("tweet_text")))
-    return (
-        src_tweets.groupBy(space_free_key("tweet_text").alias("dedup_key"))
-        .agg(best.alias("kept"))
-        .select(
-            F.col("kept.tweet_id").alias("tweet_id"),
-            F.col("kept.tweet_text").alias("tweet_text"),
-            F.col("kept.timestamp").alias("timestamp"),
-        )
-    )
+    return src_tweets.groupBy(space_free_key("tweet_text").alias("dedup_key")).agg(best.alias("kept"))
 
 
-def stg_jobs(src_chat: DataFrame, src_tweets: DataFrame, src_statuses: DataFrame) -> DataFrame:
-    """Bag union of the three conformed feeds in four shared columns."""
-    chat = drop_replies(src_chat).select(
+def dedup_keep_latest(src_tweets: DataFrame) -> DataFrame:
+    """One tweet per space-free text: the one that ``latest_copies`` keeps."""
+    return latest_copies(src_tweets).select("kept.tweet_id", "kept.tweet_text", "kept.timestamp")
+
+
+def staged_chat(src_chat: DataFrame, *more: Column) -> DataFrame:
+    """Chat messages in the staging columns and ``more``, replies dropped."""
+    return drop_replies(src_chat).select(
         F.col("slack_id").alias("job_id"),
         F.col("slack_text").alias("job_text"),
         source_label("workspace").alias("source"),
         F.col("timestamp"),
+        *more,
     )
-    tweets = dedup_keep_latest(src_tweets).select(
+
+
+def staged_tweets(kept_tweets: DataFrame, *more: Column) -> DataFrame:
+    """Tweets in the staging columns and ``more``."""
+    return kept_tweets.select(
         F.col("tweet_id").alias("job_id"),
         F.col("tweet_text").alias("job_text"),
         F.lit(TWITTER_LABEL).alias("source"),
         F.col("timestamp"),
+        *more,
     )
-    statuses = src_statuses.select(
+
+
+def staged_statuses(src_statuses: DataFrame, *more: Column) -> DataFrame:
+    """Statuses in the staging columns and ``more``."""
+    return src_statuses.select(
         F.col("mastodon_id").alias("job_id"),
         F.col("mastodon_text").alias("job_text"),
         F.lit(MASTODON_LABEL).alias("source"),
         F.col("timestamp"),
+        *more,
     )
-    return chat.unionByName(tweets).unionByName(statuses)
+
+
+def stg_jobs(src_chat: DataFrame, src_tweets: DataFrame, src_statuses: DataFrame) -> DataFrame:
+    """Bag union of the three conformed feeds in four shared columns."""
+    tweets = staged_tweets(dedup_keep_latest(src_tweets))
+    return staged_chat(src_chat).unionByName(tweets).unionByName(staged_statuses(src_statuses))
 
 
 def dim_jobs(stg: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobfeed.operators.search import is_repost
-from jobfeed.sources.pages import json_object_members, status_page_reason
+from jobfeed.functions.metrics import share
+from jobfeed.functions.time import hours_between
+from jobfeed.operators.search import is_repost, phrase_search, recent_posts
+from jobfeed.sources.pages import json_object_members, status_page_reason, tweet_elements
 from jobfeed.schemas import SEARCH_PAGE, STATUS_PAGE
 
 
@@ -88,3 +90,53 @@ def search_query_yield(pages: DataFrame) -> DataFrame:
         F.coalesce("n_distinct_tweets", F.lit(0)).alias("n_distinct_tweets"),
         F.coalesce("n_reposts", F.lit(0)).alias("n_reposts"),
     )
+
+
+def posts_per_search_term(pages: DataFrame) -> DataFrame:
+    """Per search string: distinct tweets returned, those that ingestion would keep, and their share in percent."""
+    passes = (
+        phrase_search("text")
+        & ~is_repost("text", F.col("referenced_types"))
+        & recent_posts("created_at", F.col("fetched_at"))
+    )
+    tweets = tweet_elements(pages, ("query", "fetched_at")).where(F.col("id").isNotNull())
+    # One row for each search string and tweet, so that a string's pages are not needed together.
+    per_tweet = tweets.groupBy("query", "id").agg(F.max(passes).alias("kept"))
+    counts = per_tweet.groupBy("query").agg(F.count(F.lit(1)).alias("n_tweets"), F.count_if("kept").alias("n_kept"))
+    found = pages.select("query").distinct().join(counts, "query", "left").fillna(0, ["n_tweets", "n_kept"])
+    return found.select("query", "n_tweets", "n_kept", share("n_kept", "n_tweets").alias("share_kept"))
+
+
+def timeline_gaps(pages: DataFrame) -> DataFrame:
+    """The stretches of time that no saved page of a timeline covers, between its first and last covered instant.
+
+    A page covers the time from its earliest status up to its fetch.  Pages are first merged
+    within each day and then across days, so a busy timeline is not sorted in one task.
+    """
+    posted = F.transform(F.from_json("body", STATUS_PAGE), lambda s: s["created_at"].try_cast("timestamp"))
+    earliest = F.array_min(F.filter(posted, lambda t: t <= F.col("fetched_at")))
+    covered = pages.where(status_page_reason().isNull()).select(
+        "instance", "tag", earliest.alias("start"), F.col("fetched_at").alias("end")
+    ).where(F.col("start").isNotNull())
+
+    day = F.to_date("start").alias("day")
+    order = Window.partitionBy("instance", "tag", "day").orderBy("start")
+    within = covered.select("*", day).withColumn("reached", _reached(order))
+    stretch = F.count_if(F.col("start") > F.col("reached")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    merged = within.withColumn("stretch", stretch).groupBy("instance", "tag", "day", "stretch").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+
+    across = merged.withColumn("reached", _reached(Window.partitionBy("instance", "tag").orderBy("start")))
+    return across.where(F.col("start") > F.col("reached")).select(
+        "instance",
+        "tag",
+        F.col("reached").alias("gap_start"),
+        F.col("start").alias("gap_end"),
+        hours_between("start", "reached").alias("gap_hours"),
+    )
+
+
+def _reached(order):
+    """The latest end of all stretches before the current one."""
+    return F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

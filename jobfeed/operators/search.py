@@ -11,7 +11,20 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobfeed.functions.text import all_of, any_of, has_hashtag, has_hashtags, has_words
+from jobfeed.functions.html import nfc
+from jobfeed.functions.text import (
+    all_of,
+    any_of,
+    flag_contract,
+    flag_parttime,
+    flag_remote,
+    has_hashtag,
+    has_hashtags,
+    has_words,
+    single_spaced,
+    spell_out_markup,
+)
+from jobfeed.operators import models
 
 # Hashtags the status feed asks for: the tag and the extra tags all required.
 STATUS_TAG = "hiring"
@@ -144,3 +157,26 @@ def job_listing(
         if value is not None
     ]
     return dim.where(all_of(conditions)) if conditions else dim
+
+
+def readable_listing(src_chat: DataFrame, src_tweets: DataFrame, src_statuses: DataFrame) -> DataFrame:
+    """Every dim_jobs row with its text made readable and a link to the post; tweets have none.
+
+    The links come along through staging: ids repeat, so a join back to the feeds would multiply rows.
+    """
+    url = lambda c: F.col(c).cast("string").alias("url")
+    staged = (
+        models.staged_chat(src_chat, url("slack_url"))
+        .unionByName(models.staged_tweets(models.dedup_keep_latest(src_tweets), F.lit(None).cast("string").alias("url")))
+        .unionByName(models.staged_statuses(src_statuses, url("url")))
+    )
+    return staged.select(
+        "job_id",
+        single_spaced(nfc(spell_out_markup("job_text"))).alias("readable_text"),
+        "url",
+        flag_contract("job_text").alias("is_contract"),
+        flag_parttime("job_text").alias("is_parttime"),
+        flag_remote("job_text").alias("is_remote"),
+        "source",
+        "timestamp",
+    )

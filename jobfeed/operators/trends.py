@@ -11,7 +11,7 @@ from jobfeed.functions.metrics import share
 from jobfeed.functions.text import ALL_FLAG_KEYWORDS, has_words, matched_keywords
 from jobfeed.functions.time import week_start
 from jobfeed.operators.models import FLAG_COLUMNS, weekly_metrics
-from jobfeed.operators.util import feed_of
+from jobfeed.operators.util import feed_of, with_totals
 
 # Role terms of the long tweet search, counted week by week.
 ROLE_REPORT_TERMS = ("BI developer", "BI engineer", "ETL", "ELT", "data engineer", "Business Intelligence", "Analytics")
@@ -140,3 +140,46 @@ def approx_text_length_quantiles(dim: DataFrame, accuracy: int = QUANTILE_ACCURA
     return out.select(
         "feed", "n_texts", *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
     )
+
+
+# A slope is told from noise when it is this many standard errors from zero (95 % of a normal distribution).
+CLEAR_ERRORS = 1.96
+
+
+def flag_share_trends(dim: DataFrame) -> DataFrame:
+    """Per flag: the slope of its share in percentage points a week, its standard error, and whether it rises or falls.
+
+    The line is the least-squares fit of every post's flag (100 or 0) on its week.  It follows from
+    sums per week, which are whole numbers and combine before the shuffle.
+    """
+    names = [f.removeprefix("is_") for f in FLAG_COLUMNS]
+    weekly = dim.where(F.col("timestamp").isNotNull()).groupBy(week_start("timestamp").alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(f).alias(name) for f, name in zip(FLAG_COLUMNS, names)]
+    )
+    numbered = with_totals(weekly, weekly.agg(F.min("week").alias("first")))
+    x = F.datediff("week", "first") / 7
+    # Products of two of these sums stay exact in 38 digits.
+    total = lambda c: F.coalesce(F.sum(c.cast("bigint")), F.lit(0)).cast("decimal(19,0)")
+    sums = numbered.withColumn("x", x.cast("bigint")).agg(
+        total(F.col("n")).alias("n"),
+        total(F.col("x") * F.col("n")).alias("x"),
+        total(F.col("x") * F.col("x") * F.col("n")).alias("xx"),
+        *[total(F.col(name)).alias(name) for name in names],
+        *[total(F.col("x") * F.col(name)).alias(f"x_{name}") for name in names],
+    )
+    flags = F.array(*[F.struct(F.lit(n).alias("flag"), F.col(n).alias("y"), F.col(f"x_{n}").alias("xy")) for n in names])
+    spread = lambda a, b, product: (F.col("n") * product - a * b).cast("double")
+    fitted = sums.select("n", "x", "xx", F.inline(flags)).select(
+        "flag",
+        F.col("n").cast("bigint").alias("n_posts"),
+        spread(F.col("x"), F.col("x"), F.col("xx")).alias("s_xx"),
+        spread(F.col("x"), F.col("y"), F.col("xy")).alias("s_xy"),
+        spread(F.col("y"), F.col("y"), F.col("y")).alias("s_yy"),
+    )
+    has_line = (F.col("n_posts") >= 3) & (F.col("s_xx") > 0)
+    residual = F.greatest(F.col("s_yy") - F.col("s_xy") * F.col("s_xy") / F.nullif("s_xx", F.lit(0.0)), F.lit(0.0))
+    slope = F.when(has_line, 100 * F.col("s_xy") / F.nullif("s_xx", F.lit(0.0)))
+    error = F.when(has_line, 100 * F.sqrt(residual / F.nullif(F.col("n_posts") - 2, F.lit(0)) / F.nullif("s_xx", F.lit(0.0))))
+    limit = CLEAR_ERRORS * F.col("std_error")
+    trend = F.when(F.col("slope") > limit, "rising").when(F.col("slope") < -limit, "falling").otherwise("unclear")
+    return fitted.select("flag", "n_posts", slope.alias("slope"), error.alias("std_error")).withColumn("trend", trend)

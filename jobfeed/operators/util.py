@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """Bag union by column name."""
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 

@@ -81,8 +81,38 @@ def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_accuracy_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword flag accuracy against the hand labels."""
     use_utc(spark)
-    posts = labels.latest_post_texts(read_table(spark, tables_dir, "toots"), read_table(spark, tables_dir, "tweets"))
-    return labels.flag_accuracy(read_table(spark, tables_dir, "post_labels"), posts)
+    return labels.flag_accuracy(*_labelled_texts(spark, tables_dir))
+
+
+def _labelled_texts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The hand labels, and the latest text of each labelled post."""
+    given = read_table(spark, tables_dir, "post_labels")
+    feeds = read_table(spark, tables_dir, "toots"), read_table(spark, tables_dir, "tweets")
+    return given, labels.latest_post_texts(*feeds, labels=given)
+
+
+def search_term_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and phrases of labelled posts, with how well each marks a job announcement."""
+    use_utc(spark)
+    return labels.search_term_candidates(*_labelled_texts(spark, tables_dir))
+
+
+def label_coverage_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's posts that carry a hand label."""
+    use_utc(spark)
+    return labels.label_coverage_weekly(*[read_table(spark, tables_dir, t) for t in ("post_labels", "toots", "tweets")])
+
+
+def timeline_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods that no saved timeline page reaches."""
+    use_utc(spark)
+    return page_stats.timeline_gaps(read_table(spark, tables_dir, "status_pages"))
+
+
+def posts_per_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned and kept tweets per search string."""
+    use_utc(spark)
+    return page_stats.posts_per_search_term(read_table(spark, tables_dir, "search_pages"))
 
 
 def boolean_search_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,3 +137,16 @@ def reload_tweet_landing(spark: SparkSession, landing: str, database: str = DATA
     landed = files.read_jsonl(spark, landing, RAW_TWEET)
     name = catalog.load_overwrite(spark, landed, database, RAW_TWEET_TABLE, RAW_TWEET)
     return spark.table(name)
+
+
+def load_detected_statuses(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Replace the raw status table by a landing folder, with the columns and types that its lines show.
+
+    A malformed line fails the load and leaves the table as it was.  An empty folder gives an
+    empty table with the usual columns.
+    """
+    use_utc(spark)
+    rows = files.read_detected_jsonl(spark, folder)
+    if not rows.columns:
+        rows = spark.createDataFrame([], RAW_STATUS)
+    return spark.table(catalog.publish_table(spark, rows, database, RAW_STATUS_TABLE))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.operators.history import latest_rows
-from jobfeed.schemas import RAW_STATUS_HISTORY, ddl
-from jobfeed.session import new_run_id, use_utc
+from jobfeed.operators.history import latest_rows, version_spans
+from jobfeed.schemas import RAW_STATUS, RAW_STATUS_HISTORY, ddl
+from jobfeed.session import use_utc
 from jobfeed.sources import catalog
-from jobfeed.sources.feeds import read_table
 
 DATABASE = "jobfeed"
 HISTORY_TABLE = "raw_mastodon_history"
 CURRENT_TABLE = "mastodon_current"
+SNAPSHOT_TABLE = "mastodon_snapshot"
 
 
 def append_status_load(spark: SparkSession, load: DataFrame, database: str = DATABASE, table: str = HISTORY_TABLE) -> DataFrame:
@@ -30,6 +30,11 @@ def load_status_into_empty(spark: SparkSession, load: DataFrame, database: str =
     return spark.table(name)
 
 
+def posting_day(status_id: str = "id") -> Column:
+    """The day a status was posted: its id holds the time in milliseconds above the lowest 16 bits."""
+    return F.timestamp_millis(F.shiftright(status_id, 16)).cast("date")
+
+
 def ensure_current_table(spark: SparkSession, database: str, table: str) -> str:
     """The keyed current-state table, partitioned by the day that its key tells."""
     catalog.ensure_database(spark, database)
@@ -58,22 +63,42 @@ def merge_status_loads(
     use_utc(spark)
     name = ensure_current_table(spark, database, table)
     columns = [f.name for f in RAW_STATUS_HISTORY.fields]
-    day = F.timestamp_millis(F.shiftright("id", 16)).cast("date")
+    day = posting_day()
     incoming = latest_rows(loads.select(*columns)).withColumn("day", day)
     touched = incoming.select("day").distinct()
     current = spark.table(name).join(touched, "day", "left_semi")
     merged = latest_rows(current.select(*columns).unionByName(incoming.select(*columns))).withColumn("day", day)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # One file for each day, or several for a large one.
-        merged.select(*columns, "day").hint("rebalance", F.col("day")).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    catalog.replace_partitions(spark, merged.select(*columns, "day"), name, "day")
     return spark.table(name).select(*columns)
 
 
-def upsert_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every load of the landed status history merged into a current-state table of this run."""
+def snapshot_status_loads(
+    spark: SparkSession,
+    loads: DataFrame,
+    database: str = DATABASE,
+    table: str = SNAPSHOT_TABLE,
+) -> DataFrame:
+    """Add status loads to the snapshot table, which keeps every version of a status and the time it held.
+
+    A version starts at the load that brings it (``valid_from``) and is closed when a load with
+    other values lands (``valid_to``, null for the current one).  One call may bring many loads;
+    calls come in the order of their loads.  A load that was applied before changes nothing.
+
+    The table is partitioned by the day of posting that the id tells, and only the days of the
+    incoming statuses are read and rewritten.
+    """
     use_utc(spark)
-    return merge_status_loads(spark, read_table(spark, tables_dir, "toots"), table=f"{CURRENT_TABLE}_{new_run_id()}")
+    catalog.ensure_database(spark, database)
+    name = catalog.qualified(database, table)
+    values = [f.name for f in RAW_STATUS.fields]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(RAW_STATUS)}, valid_from TIMESTAMP, valid_to TIMESTAMP, day DATE) "
+        "USING parquet PARTITIONED BY (day)"
+    )
+    incoming = loads.select(*values, F.col("loaded_at").alias("valid_from")).withColumn("day", posting_day())
+    known = spark.table(name).join(incoming.select("day").distinct(), "day", "left_semi")
+    versions = version_spans(known.select(*values, "valid_from").unionByName(incoming.drop("day")), values[1:])
+    catalog.replace_partitions(
+        spark, versions.select(*values, "valid_from", "valid_to", posting_day().alias("day")), name, "day"
+    )
+    return spark.table(name).drop("day")

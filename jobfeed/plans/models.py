@@ -54,6 +54,12 @@ def job_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.job_listing(layers(spark, tables_dir).dim_jobs, is_remote=True, is_parttime=False)
 
 
+def readable_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with readable text and a link to it."""
+    src = layers(spark, tables_dir)
+    return search.readable_listing(src.src_slack_jobs, src.src_twitter_jobs, src.src_mastodon_jobs)
+
+
 def newest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 newest statuses and 10 newest tweets of dim_jobs."""
     return search.newest_posts(layers(spark, tables_dir).dim_jobs)
@@ -74,6 +80,11 @@ def weekly_metrics_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.weekly_metrics_filled(layers(spark, tables_dir).wkly_metrics)
 
 
+def flag_share_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the shares of contract, part-time and remote posts rise or fall over the whole period."""
+    return trends.flag_share_trends(layers(spark, tables_dir).dim_jobs)
+
+
 def flag_combination_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly counts of each flag combination."""
     return trends.flag_combination_weekly(layers(spark, tables_dir).dim_jobs)

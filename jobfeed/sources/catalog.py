@@ -8,6 +8,7 @@ only into an empty table.  A replacement is staged first, so a load that fails
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobfeed.schemas import ddl
@@ -84,17 +85,30 @@ def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     """Store a mart as a table, rebuilt in full on every call.
 
     The mart is computed into a staging table first, so a rebuild that fails
-    leaves the previous mart as it was.
+    leaves the previous mart as it was.  The staging table goes only when the mart
+    is complete: if copying it fails, it still holds the new rows.
     """
     ensure_database(spark, database)
     name = qualified(database, table)
     staging = qualified(database, f"{table}__staging_{new_run_id()}")
+    df.write.format("parquet").saveAsTable(staging)
+    writer = spark.table(staging).write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    spark.sql(f"DROP TABLE {staging}")
+    return name
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, partition: str) -> None:
+    """Replace those partitions of a table that ``df`` has rows for, and leave all others unwritten.
+
+    The partition column is the last one of both.  Each partition gets one file, or several if it is large.
+    """
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
     try:
-        df.write.format("parquet").saveAsTable(staging)
-        writer = spark.table(staging).write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+        df.hint("rebalance", F.col(partition)).write.insertInto(name, overwrite=True)
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    return name
+        spark.conf.set(setting, previous)

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobfeed.sources.pages import json_object_members
+
+# A text that is a time: date, time of day, up to six decimals, and an offset or none (then UTC).
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?$"
+
 # Instants in landing files: ISO 8601 in UTC with microseconds.
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -36,6 +41,34 @@ def read_jsonl(spark: SparkSession, folder: str, schema: T.StructType, fail_fast
     )
 
 
+class MalformedLineError(ValueError):
+    """Raised when a landing folder holds a line that is not one complete JSON object."""
+
+
+def read_detected_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a JSON-lines folder with the columns and types that its lines show.
+
+    All lines are looked at, so a member of a single line becomes a column.  Whole numbers
+    become 64-bit integers; a text member becomes an instant if all its values are ISO 8601
+    times, and stays as it is otherwise.  A malformed line raises an error;
+    blank lines are skipped.  Without any line there are no columns.
+    """
+    lines = spark.read.text(folder).where(F.trim("value") != "")
+    found = lines.agg(F.count(F.lit(1)).alias("n"), F.count_if(json_object_members("value").isNull()).alias("malformed")).first()
+    if found["malformed"]:
+        raise MalformedLineError(f"{folder} holds {found['malformed']} lines that are not one complete JSON object")
+    if not found["n"]:
+        return spark.createDataFrame([], T.StructType([]))
+    rows = spark.read.option("mode", "FAILFAST").option("allowSingleQuotes", "false").json(folder)
+    texts = [f.name for f in rows.schema.fields if f.dataType == T.StringType()]
+    if not texts:
+        return rows
+    is_time = lambda c: F.col(f"`{c}`").rlike(ISO_TIME) & F.col(f"`{c}`").try_cast("timestamp").isNotNull()
+    # Null for a member without values, which stays text.
+    times = rows.agg(*[F.bool_and(F.when(F.col(f"`{c}`").isNotNull(), is_time(c))).alias(c) for c in texts]).first()
+    return rows.withColumns({c: F.col(f"`{c}`").cast("timestamp") for c in texts if times[c]})
+
+
 def read_sheet(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a CSV sheet export with a header row into the schema's columns.
 
