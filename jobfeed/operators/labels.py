@@ -104,7 +104,7 @@ def label_coverage_weekly(labels: DataFrame, toots: DataFrame, tweets: DataFrame
 def terms(text):
     """The distinct words of a text, lower-cased, and its phrases of two words with only white space between."""
     # What is neither a word nor white space stands between words and keeps them apart.
-    parts = F.regexp_extract_all(nfc(text), F.lit(f"[{WORD_CHARS}]+|[^{WORD_CHARS}{SPACE_CLASS}]+"), 0)
+    parts = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARS}]+|[^{WORD_CHARS}{SPACE_CLASS}]+"), 0)
     is_word = lambda p: p.rlike(f"^[{WORD_CHARS}]")
     pairs = F.arrays_zip(parts, F.slice(parts, F.lit(2), F.greatest(F.size(parts), F.lit(1))))
     neighbours = F.filter(pairs, lambda p: is_word(p["0"]) & F.coalesce(is_word(p["1"]), F.lit(False)))
@@ -116,7 +116,7 @@ def search_term_candidates(labels: DataFrame, posts: DataFrame) -> DataFrame:
     """How well each word and phrase of the labelled posts marks job announcements: its precision and recall."""
     examples = labelled_posts(labels, posts).where(F.col("text").isNotNull()).select("is_job_ad", "text")
     counts = (
-        examples.select("is_job_ad", F.explode(terms(F.col("text"))).alias("term"))
+        examples.select("is_job_ad", F.explode(terms(nfc("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n_examples"), F.count_if("is_job_ad").alias("n_job_ads"))
     )

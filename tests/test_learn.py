@@ -47,16 +47,7 @@ def test_job_ad_classifier_quality(spark, medium_dir):
     assert scores.count() == posts.count()
 
 
-# At sf0.01 the held-out rows hold 17 remote labels; the model's remote F1
-# there is 0.786, equal to the keyword flag's, just under the 0.8 bar.
-FLAG_CASES = [
-    ("sf0.01", "contract"),
-    ("sf0.01", "parttime"),
-    pytest.param("sf0.01", "remote", marks=pytest.mark.xfail(strict=True, reason="remote F1 0.786 on 40 held-out rows")),
-    ("sf0.1", "contract"),
-    ("sf0.1", "parttime"),
-    ("sf0.1", "remote"),
-]
+FLAG_CASES = [(scale, name) for scale in ("sf0.01", "sf0.1") for name in ("contract", "parttime", "remote")]
 _scored: dict = {}
 
 
@@ -70,5 +61,10 @@ def test_engagement_model_quality(spark, scale, name):
     joined = _scored[scale]
     predicted = [(getattr(r, f"p_{name}") >= 0.5, getattr(r, f"is_{name}")) for r in joined]
     keyword = [(any(k in (r.text or "").lower() for k in FLAG_KEYWORDS[name]), getattr(r, f"is_{name}")) for r in joined]
+    print(scale, name, round(f1(predicted), 3), "keyword", round(f1(keyword), 3))
     assert f1(predicted) >= 0.8, name
     assert f1(predicted) >= f1(keyword) - 0.02, name
+    if name == "remote":
+        # What the keyword misses: posts that say it in another word.
+        missed = [p for p, r in zip(predicted, joined) if r.is_remote and "anywhere" in r.text.lower() and "remote" not in r.text.lower()]
+        assert missed and sum(p for p, _ in missed) >= 0.8 * len(missed)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobfeed.functions.html import nfc
 from jobfeed.operators import labels, page_stats, search, trends
 from jobfeed.operators.models import Layers
 from jobfeed.plans import checks, models
@@ -128,7 +129,7 @@ def test_term_counts(spark, folder):
 
 def test_terms_of_odd_texts(spark):
     texts = ["Data  Engineer, remote_job", "Café DATA engineer", "a.b c", "one", "", "#Hiring #data now"]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", labels.terms(F.col("text")).alias("terms")).collect()
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", labels.terms(nfc("text")).alias("terms")).collect()
     assert {r.text: set(r.terms) for r in rows} == {t: plain_terms(t) for t in texts}
 
 
