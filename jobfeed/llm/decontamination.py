@@ -64,8 +64,8 @@ def find_contamination(
     sought = scratch.keep(item_windows(items, text, item, size))
     windows = sought.select("window").distinct()
     # Words are joined in lower case beyond A to Z too: that never loses a match, and the comparison below is exact.
-    doc_words = words(F.lower(F.col(text)))
-    window_words = windows.select("window", F.posexplode("window").alias("at", "word")).withColumn("word", F.lower("word"))
+    doc_words = words(_folded(F.col(text)))
+    window_words = windows.select("window", F.posexplode("window").alias("at", "word")).withColumn("word", _folded(F.col("word")))
     # Kept tables have a known size: if small, the planner sends them to the documents, whose words then need no shuffle.
     sought_words = scratch.keep(window_words.select("word").distinct())
     rarity = scratch.keep(
@@ -133,6 +133,11 @@ def find_contamination(
     )
 
 
+def _folded(text: Column) -> Column:
+    """Lower case, the same for a word in a text and alone: a final sigma depends on what follows it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def is_contaminated(least_share: float = LEAST_SHARE) -> Column:
     """Whether at least a share of a document's words lies in windows of items."""
     return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.ceil(F.col("n_words") * F.lit(least_share) - F.lit(1e-9)))

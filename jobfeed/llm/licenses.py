@@ -22,6 +22,13 @@ SPDX_TAG = rf"(?i)SPDX-License-Identifier:{_SPDX_TERM}(?:(?<=[ \t)])(?:and|or)(?
 #: Each licence of such a tag; what follows WITH is an exception, not a licence.
 SPDX_LICENSE = rf"(?i)(?:identifier:|[ \t)](?:and|or)(?=[ \t(]))[ \t(]*({_SPDX_NAME})"
 
+#: The beginning of a sentence that puts something under a licence.
+GRANTED = r"(?:.* )?(?:released|licensed|distributed|available|modify it) under (?:the )?(?:terms of )?(?:the )?"
+#: A sentence that denies it.
+DENIED = r"\b(?:not|never|no longer|nor) (?:been |be |yet )?(?:released|licensed|distributed|available)\b"
+#: What marks the lines of a comment in source files.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/|\*+|//+|#+|--+|;+)(?=[ \t]|$)|[ \t]*\*+/[ \t]*$"
+
 #: Known licence sentences: identifier, and the normalised sentence as a pattern.
 #: Normalised means lower case, with every run of other characters than letters, digits and points as one space.
 #: What the first group holds, a version, is added to the identifier.
@@ -37,9 +44,13 @@ SENTENCES = (
     ("mit-named", r"(?:.* )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit license.*"),
     ("bsd-named", r"(?:.* )?(?:released|licensed|distributed|available) under the (?:terms of the )?bsd (?:([23]) clause )?license.*"),
     ("apache-named", r"(?:.* )?licensed under the apache license(?: version)?(?: ([0-9.]+))?(?: the license)?.*"),
-    ("agpl-named", r".*gnu affero general public license(?:.*?version ([0-9.]+))?.*"),
-    ("lgpl-named", r".*gnu (?:lesser|library) general public license(?:.*?version ([0-9.]+))?.*"),
-    ("gpl-named", r".*gnu general public license(?:.*?version ([0-9.]+))?.*"),
+    ("apache-named", r"apache license version ([0-9.]+) january 2004.*"),
+    ("agpl-named", GRANTED + r"gnu affero general public license(?:.*?version ([0-9.]+))?.*"),
+    ("agpl-named", r"gnu affero general public license(?: version ([0-9.]+).*)?"),
+    ("lgpl-named", GRANTED + r"gnu (?:lesser|library) general public license(?:.*?version ([0-9.]+))?.*"),
+    ("lgpl-named", r"gnu (?:lesser|library) general public license(?: version ([0-9.]+).*)?"),
+    ("gpl-named", GRANTED + r"gnu general public license(?:.*?version ([0-9.]+))?.*"),
+    ("gpl-named", r"gnu general public license(?: version ([0-9.]+).*)?"),
     ("mpl-named", r".*subject to the terms of the mozilla public license v(?:ersion)? ?\.? ?([0-9.]+).*"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*"),
     ("mit-notice", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
@@ -95,9 +106,9 @@ def sentences(text: Column) -> Column:
     A sentence ends at ``.``, ``!`` or ``?`` before white space, or at a blank line, but not
     within a version such as ``v. 2.0``.  An SPDX tag is a sentence for each licence in it.  One that
     spans lines and is not known as a whole may be several statements without
-    points, so its lines are taken one by one.
+    points, so its lines are taken one by one.  The marks of comment lines are left out.
     """
-    apart = F.regexp_replace(text, SPDX_TAG, "\n\n$0\n\n")
+    apart = F.regexp_replace(F.regexp_replace(text, COMMENT_MARKS, ""), SPDX_TAG, "\n\n$0\n\n")
     cut = F.filter(F.split(apart, r"(?<=[.!?])(?!(?<=\b[vV]\.)\s+[0-9])\s+|\n\s*\n"), lambda s: s.rlike(HINT))
     tagged = lambda s: F.transform(
         F.regexp_extract_all(s, F.lit(SPDX_LICENSE), F.lit(1)), lambda name: F.concat(F.lit("SPDX-License-Identifier: "), name)
@@ -123,6 +134,7 @@ def sentence_id(sentence: Column) -> Column:
             version = F.regexp_replace(F.regexp_extract(plain, whole, 1), r"\.$", "")
             identifier = F.concat(identifier, F.when(version != "", F.concat(F.lit("-"), version)).otherwise(""))
         known = F.when(plain.rlike(whole), identifier).otherwise(known)
+    known = F.when(~plain.rlike(DENIED), known)
     spdx = F.regexp_extract(sentence, f"^(?i:SPDX-License-Identifier): ({_SPDX_NAME})$", 1)
     return F.when(spdx.isin("", "NONE", "NOASSERTION"), known).otherwise(F.concat(F.lit(SPDX), spdx))
 

@@ -20,6 +20,8 @@ from jobfeed.session import Scratch
 
 #: A value found with more distinct owners than this is a copied example.
 MAX_LIVE_OWNERS = 2
+#: One owner may use a credential in a few places; one that stands in more is an example handed around.
+MAX_LIVE_REPOSITORIES = 10
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,7 @@ def find_secrets(
     owner: str = "source",
     repository: str = "doc_id",
     max_live_owners: int = MAX_LIVE_OWNERS,
+    max_live_repositories: int = MAX_LIVE_REPOSITORIES,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """``docs`` with ``secrets``: an array of (start, kind_order, kind, end, value_hash, owners, repositories, live).
@@ -77,7 +80,7 @@ def find_secrets(
     Places count code points from 0, with the end exclusive; the array is in
     the order of start and kind.  Matches of one kind do not overlap, those of
     different kinds may.  ``live`` tells values that at most
-    ``max_live_owners`` owners have.
+    ``max_live_owners`` owners have, in at most ``max_live_repositories`` repositories.
 
     A null or empty text has an empty array.  A null owner or repository counts as
     one owner or repository of its own.  Repeated rows each get the same
@@ -117,6 +120,7 @@ def find_secrets(
     spread = _ownership(each)
     strict = F.element_at(F.array(*[F.lit(k.strict) for k in KINDS]), F.col("kind_order") + 1)
     name = F.element_at(F.array(*[F.lit(k.name) for k in KINDS]), F.col("kind_order") + 1)
+    is_live = (F.col("owners") <= max_live_owners) & (F.col("repositories") <= max_live_repositories)
     secret = F.struct(
         (F.col("end") - F.col("length")).alias("start"),
         "kind_order",
@@ -125,11 +129,11 @@ def find_secrets(
         "value_hash",
         "owners",
         "repositories",
-        (F.col("owners") <= max_live_owners).alias("live"),
+        is_live.alias("live"),
     )
     gathered = (
         placed.join(spread, "value_hash")
-        .where(strict | (F.col("owners") <= max_live_owners))
+        .where(strict | is_live)
         .groupBy("_key")
         .agg(F.array_sort(F.collect_list(secret)).alias("secrets"))
     )

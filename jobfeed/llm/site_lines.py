@@ -7,7 +7,7 @@ are dropped from that site's pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobfeed.llm.text import public
@@ -31,9 +31,8 @@ def drop_site_boilerplate(
 
     Lines are compared without the white space around them; blank lines are
     never boilerplate.  Pages of one site with the same text count as one
-    page, so a much-copied text does not turn into boilerplate.  A page that
-    would keep no line is left as it is: nothing in it can be told from the
-    boilerplate.
+    page, so a much-copied text does not turn into boilerplate.  A page whose
+    lines are all boilerplate keeps an empty text.
 
     Pages with a null site or text are left as they are; so is a site with
     fewer than ``least_pages`` pages.  Repeated rows stay.  A column of
@@ -43,14 +42,15 @@ def drop_site_boilerplate(
     scratch = scratch or Scratch(pages.sparkSession)
     common = scratch.keep(boilerplate_lines(pages, text, site, max_ratio, least_pages))
     lines = F.split(F.col(text), "\n")
-    is_common = lambda line: F.array_contains("_common", F.xxhash64(F.trim(line)))
+    is_common = lambda line: F.array_contains("_common", F.xxhash64(_bare(line)))
     kept = F.filter(lines, lambda line: ~is_common(line))
     marked = pages.join(common.withColumnRenamed("site", "_site"), F.col(site) == F.col("_site"), "left").withColumn(
         "_kept", F.when(F.col("_common").isNotNull(), kept)
     )
-    changed = F.exists("_kept", lambda line: F.trim(line) != "") & (F.size("_kept") < F.size(lines))
+    changed = F.size("_kept") < F.size(lines)
+    left = F.when(F.exists("_kept", lambda line: _bare(line) != ""), F.array_join("_kept", "\n")).otherwise("")
     out = [
-        F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`")
+        F.when(changed, left).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`")
         for c in pages.columns
         if c != "n_dropped"
     ]
@@ -58,6 +58,11 @@ def drop_site_boilerplate(
     return marked.select(*out, dropped.alias("n_dropped"))
 
 
+def _bare(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.btrim(line, F.lit(" \t\r\v\f\u00a0"))
+
+
 def boilerplate_lines(pages: DataFrame, text: str, site: str, max_ratio: float, least_pages: int) -> DataFrame:
     """(site, _common): the hashes of each site's boilerplate lines.
 
@@ -69,7 +74,7 @@ def boilerplate_lines(pages: DataFrame, text: str, site: str, max_ratio: float,
     )
     totals = given.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("n_pages"))
     hashes = F.array_distinct(
-        F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x)))
+        F.transform(F.filter(F.split("text", "\n"), lambda x: _bare(x) != ""), lambda x: F.xxhash64(_bare(x)))
     )
     counts = (
         given.select("site", "page", F.explode(hashes).alias("line"))

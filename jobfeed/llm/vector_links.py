@@ -123,7 +123,9 @@ def link_vectors(
     """
     vectors = public(vectors)
     scratch = scratch or Scratch(vectors.sparkSession)
-    given = vectors.drop(*_ADDED).withColumn("_node", row_key(label, vector))
+    # The key of a row skips nulls within a vector, so unusable vectors get none.
+    usable = F.col(label).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, F.isnull)
+    given = vectors.drop(*_ADDED).withColumn("_node", F.when(usable, row_key(label, vector)))
 
     def rotate(values: pd.Series) -> pd.DataFrame:
         return _rotate(values, cosine)
@@ -133,7 +135,7 @@ def link_vectors(
 
     # Equal vectors are compared once, with their number.
     distinct = (
-        given.where(F.col(label).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, F.isnull))
+        given.where("_node is not null")
         .groupBy("_node")
         .agg(F.first(label).alias("label"), F.first(vector).alias("vector"), F.count(F.lit(1)).alias("copies"))
     )

@@ -122,3 +122,10 @@ def test_parity_never_exceeds_the_number_of_differing_shingles():
         bits = sum(int(x).bit_count() for x in (parity(a) ^ parity(b)).view(np.uint64))
         assert bits <= len(np.setxor1d(a, b))
         assert not (parity(a) ^ parity(a)).any()
+
+
+def test_vector_with_a_null_is_linked_with_nothing(spark):
+    rows = [(1, 0, [1.0, 0.0, None]), (2, 0, [1.0, 0.0]), (3, 0, [2.0, 0.0]), (4, 0, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(vectors).collect()}
+    assert found == {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (0, 4)}

@@ -109,3 +109,10 @@ def test_packed_documents_can_be_read_back(spark):
             end += length
         assert end <= 64
     assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_greek_capitals_match_whatever_follows_them(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒ x"), (2, "ΟΔΟ")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "ΟΔΟΣ")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.find_contamination(docs, items).collect()}
+    assert found == {1: (1, ["a"]), 2: (0, [])}
