@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobfeed.functions.html import nfc
 from jobfeed.functions.text import SPACE_CLASS
 from jobfeed.operators.graph import connected_components
+from jobfeed.operators.models import FLAG_COLUMNS
 from jobfeed.operators.util import feed_of
 from jobfeed.session import checkpoint_root
 
@@ -167,3 +168,25 @@ def near_duplicate_pairs(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -
     )
     return identical.unionByName(similar)
 
+
+def unique_announcements(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+    """One row per announcement: a cluster of near-duplicate posts, or a post that is in none.
+
+    Shows the latest wording, every flag that any copy has, the feeds it appeared in and for how
+    long.  All columns are combining aggregates, so a much-copied announcement never meets in one task.
+    """
+    posts = dim.where(F.col("job_text").isNotNull())
+    latest = F.max(F.struct("timestamp", "job_id", "job_text"))
+    known = posts.join(duplicate_clusters(dim, threshold).select("job_id", "cluster_id"), "job_id", "left")
+    return (
+        known.groupBy(F.coalesce("cluster_id", "job_id").alias("announcement_id"))
+        .agg(
+            latest.alias("latest"),
+            F.count_distinct("job_id").alias("n_posts"),
+            *[F.max(flag).alias(flag) for flag in FLAG_COLUMNS],
+            F.array_sort(F.collect_set("source")).alias("sources"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .select("announcement_id", "latest.job_text", "n_posts", *FLAG_COLUMNS, "sources", "first_seen", "last_seen")
+    )

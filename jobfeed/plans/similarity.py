@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobfeed.operators import duplicates, labels, learn, trends
+from jobfeed.plans.ingest import DATABASE
 from jobfeed.plans.models import layers
 from jobfeed.session import use_utc
+from jobfeed.sources import catalog
 from jobfeed.sources.feeds import read_table
 
 
@@ -20,6 +22,12 @@ def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.duplicate_clusters(layers(spark, tables_dir).dim_jobs)
 
 
+def unique_announcements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each announcement once across all feeds, stored as a table that every run replaces."""
+    found = duplicates.unique_announcements(layers(spark, tables_dir).dim_jobs)
+    return spark.table(catalog.publish_table(spark, found, DATABASE, "unique_announcements"))
+
+
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of near-duplicate posts across all feeds."""
     return duplicates.near_duplicate_pairs(layers(spark, tables_dir).dim_jobs)

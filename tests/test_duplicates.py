@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from datetime import datetime
 
 import pytest
 
@@ -86,3 +87,25 @@ def test_near_duplicate_pairs_cover_every_similar_pair(spark, small_dir):
     clusters = {r.job_id: r.cluster_id for r in duplicates.duplicate_clusters(dim).collect()}
     for a, b in linked:
         assert clusters[a] == clusters[b]
+
+
+def test_unique_announcements_take_the_latest_wording_of_all_copies(spark):
+    text = "we look for a data engineer in berlin who likes streams and tables and tests a lot more"
+    at = lambda day: datetime(2024, 1, day)
+    rows = [
+        ("b", text, False, False, True, "Twitter", at(2)),
+        ("a", text + " now", True, False, False, "Slack - x", at(5)),
+        ("a", text + " now", False, False, False, None, None),
+        ("c", text + " soon", False, False, False, "Mastodon", at(5)),
+        ("d", "quite another text about tea", False, True, False, None, None),
+        ("d", None, True, True, True, "Mastodon", at(9)),
+        ("e", None, True, True, True, "Mastodon", at(9)),
+    ]
+    dim = spark.createDataFrame(
+        rows, "job_id string, job_text string, is_contract boolean, is_parttime boolean, is_remote boolean, source string, timestamp timestamp_ntz"
+    )
+    found = sorted(map(tuple, duplicates.unique_announcements(dim).collect()))
+    assert found == [
+        ("a", text + " soon", 3, True, False, True, ["Mastodon", "Slack - x", "Twitter"], at(2), at(5)),
+        ("d", "quite another text about tea", 1, False, True, False, [], None, None),
+    ]
