@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import NOT_WORD, ascii_lower, public, row_key
+from jobfeed.llm.text import NOT_WORD, ascii_lower, keeps_all_columns, row_key
 from jobfeed.session import Scratch
 
 WINDOW_WORDS = 13
@@ -43,6 +43,7 @@ def item_windows(items: DataFrame, text: str, item: str, size: int = WINDOW_WORD
     return listed.select("item", F.explode(F.transform(starts, lambda i: F.slice("w", i, length))).alias("window")).distinct()
 
 
+@keeps_all_columns
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -58,7 +59,6 @@ def find_contamination(
     with a null id counts for ``n_hit`` but is not listed.  Repeated rows get
     the same result.  Columns of ``docs`` with these three names are replaced.
     """
-    docs = public(docs)
     scratch = scratch or Scratch(docs.sparkSession)
     given = docs.drop(*_ADDED).withColumn("_key", row_key(text))
     sought = scratch.keep(item_windows(items, text, item, size))

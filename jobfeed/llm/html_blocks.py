@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -36,13 +37,30 @@ _NAMES = re.compile(r"(?:^|[\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^'
 _SPLIT_NAME = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 
 
+@dataclass(eq=False)
+class Element:
+    """A block element, the one around it, and what it adds: of its tag and names, those that no element around it has.
+
+    Elements share what is around them, so a deeply nested page takes no more room than a flat one.
+    """
+
+    tag: str
+    names: frozenset[str]
+    parent: Element | None
+    adds: list[str]
+
+
 @dataclass
 class Block:
-    """A run of text, the characters of it in links, and its open elements from the outermost in as (tag, names)."""
+    """A run of text, the characters of it in links, and the innermost element around it."""
 
     text: str
     link_chars: int
-    around: tuple[tuple[str, tuple[str, ...]], ...]
+    within: Element | None
+
+
+def _marks(tag: str, names: frozenset[str]) -> list[str]:
+    return [f"in {tag}", *(f"named {n}" for n in sorted(names))]
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -54,16 +72,23 @@ def leaf_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    opened: list[tuple[str, tuple[str, ...]]] = []
+    opened: list[Element] = []
+    # How many open elements have each tag and each name.
+    held: Counter[str] = Counter()
     in_link, at = False, 0
 
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, len(" ".join("".join(linked).split())), tuple(opened)))
+            blocks.append(Block(text, len(" ".join("".join(linked).split())), opened[-1] if opened else None))
         parts.clear()
         linked.clear()
 
+    def leave() -> str:
+        element = opened.pop()
+        held.subtract(_marks(element.tag, element.names))
+        return element.tag
+
     def add(text: str) -> None:
         if text:
             parts.append(unescape(text))
@@ -81,9 +106,8 @@ def leaf_blocks(html: str) -> list[Block]:
                 in_link = False
             elif name in BLOCK_TAGS:
                 close()
-                inner = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
-                if inner is not None:
-                    del opened[inner:]
+                while held[f"in {name}"] and leave() != name:
+                    pass
         elif name in HIDDEN_TAGS:
             if not tag[3].endswith("/") or name not in ("svg", "annotation", "annotation-xml"):
                 end = re.compile(rf"</{re.escape(name)}(?:[\s/][^>]*)?>", re.IGNORECASE).search(html, at)
@@ -95,11 +119,14 @@ def leaf_blocks(html: str) -> list[Block]:
             in_link = True
         elif name in BLOCK_TAGS:
             close()
-            while opened and name in _ENDS_BEFORE.get(opened[-1][0], ()):
-                opened.pop()
+            while opened and name in _ENDS_BEFORE.get(opened[-1].tag, ()):
+                leave()
             if name not in EMPTY_TAGS:
-                names = " ".join("".join(m) for m in _NAMES.findall(tag[3]))
-                opened.append((name, tuple(n.lower() for n in _SPLIT_NAME.split(names) if n)))
+                found = " ".join("".join(m) for m in _NAMES.findall(tag[3]))
+                names = frozenset(n.lower() for n in _SPLIT_NAME.split(found) if n)
+                marks = _marks(name, names)
+                opened.append(Element(name, names, opened[-1] if opened else None, [m for m in marks if not held[m]]))
+                held.update(marks)
     add(html[at:])
     close()
     return blocks

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import batched, public
+from jobfeed.llm.text import batched, keeps_all_columns
 
 #: Families of languages; a language not listed is a family of its own.
 FAMILIES = {
@@ -182,6 +182,7 @@ def _packed_features(text: str) -> Column:
     return batched(pack, "binary")(text)
 
 
+@keeps_all_columns
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """``docs`` with ``language`` and ``score``, from 0 to 1.
 
@@ -189,7 +190,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     0, and so has every text if there is no model.  Repeated rows get the same
     result.  Columns of ``docs`` with these two names are replaced.
     """
-    docs = public(docs)
     kept = docs.drop("language", "score")
     if model is None:
         return kept.withColumn("language", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))

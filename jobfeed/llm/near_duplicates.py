@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobfeed.llm.shingles import HASHES, PARITY_BITS, parity, shingle_hashes, signature
-from jobfeed.llm.text import batched, public, row_key
+from jobfeed.llm.text import WORD, batched, keeps_all_columns, row_key
 from jobfeed.operators.graph import connected_components
 from jobfeed.session import Scratch
 
@@ -35,6 +35,8 @@ TOLERANCE = 1e-6
 #: Sets of one group, and shingles in them, that a task compares at once; larger groups are split into parts that meet in pairs.
 PART = 2000
 PART_SHINGLES = 2_000_000
+#: A text with more than one in so many rows has its copies dealt to so many parts.
+COPY_PARTS = 200
 #: Shingles whose holders are compared at once.
 _COLUMNS = 4096
 _ADDED = ("group_id", "n_links", "group_key")
@@ -81,6 +83,7 @@ def _shingles(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["shingles", "parity"], index=texts.index)
 
 
+@keeps_all_columns
 def group_near_duplicates(
     docs: DataFrame,
     text: str = "text",
@@ -100,38 +103,72 @@ def group_near_duplicates(
     itself and its key null.  Repeated rows are in one group.  Columns of
     ``docs`` with these three names are replaced.
     """
-    docs = public(docs)
     scratch = scratch or Scratch(docs.sparkSession)
     given = docs.drop(*_ADDED).withColumn("_text_key", row_key(text))
-    sign = batched(_sign, "node long, bands array<long>, sketch array<long>")
-    signed = scratch.keep(
-        given.select("_text_key", sign(F.col(text)).alias("s")).select("_text_key", "s.*").where("node is not null")
-    )
-    sets = scratch.keep(signed.dropDuplicates(["node"]).select("node", "bands", "sketch"))
-    links, shingled = _find_links(given.select("_text_key", F.col(text).alias("text")), signed, sets, similarity, tolerance, scratch)
-    components = connected_components(links, scratch)
-    linked = scratch.keep(_count_links(components.withColumnRenamed("vertex", "node"), shingled, similarity))
-    nodes = (
-        signed.select("_text_key", "node")
-        .distinct()
-        .join(linked, "node", "left")
-        .select("_text_key", F.coalesce("component", "node").alias("group_key"), "n_links")
-    )
-    placed = given.join(nodes, "_text_key", "left").drop("_text_key")
-    least = (
-        given.select("_text_key", F.col(doc).alias("_doc"))
-        .join(nodes, "_text_key")
-        .groupBy("group_key")
-        .agg(F.min("_doc").alias("group_id"))
-    )
+    texts = given.select("_text_key", F.col(text).alias("text"))
+    groups, components, shingled = _groups_of_texts(texts, similarity, tolerance, scratch)
+    counts = scratch.keep(_count_links(components, shingled, similarity)).select("node", "n_links")
+    copies = scratch.keep(given.groupBy("_text_key").agg(F.min(doc).alias("least"), F.count(F.lit(1)).alias("copies")))
+    known = groups.join(copies, "_text_key").join(counts, "node", "left")
+    ids = known.groupBy("group_key").agg(F.min("least").alias("group_id"))
+    labels = known.join(ids, "group_key").select("_text_key", *_ADDED)
     return (
-        placed.join(least, "group_key", "left")
+        _join_copies(given, labels, copies, doc)
         .withColumn("group_id", F.when(F.col("group_key").isNull(), F.col(doc)).otherwise(F.col("group_id")))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("long")))
         .select(*[F.col(f"`{c}`") for c in docs.columns if c not in _ADDED], *_ADDED)
     )
 
 
+@keeps_all_columns
+def drop_near_duplicates(
+    docs: DataFrame,
+    text: str = "text",
+    doc: str = "doc_id",
+    similarity: float = SIMILARITY,
+    tolerance: float = TOLERANCE,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """One row of each group that ``group_near_duplicates`` finds: one with the least ``doc``, null if it has no other.
+
+    Every row with a null or empty text, or one without a word, stays.
+    """
+    scratch = scratch or Scratch(docs.sparkSession)
+    given = docs.withColumn("_text_key", row_key(text)).withColumn("_row_key", row_key(doc, text))
+    groups, _, _ = _groups_of_texts(given.select("_text_key", F.col(text).alias("text")), similarity, tolerance, scratch)
+    least = F.min(F.struct(F.col(doc).isNull(), F.col(doc), "_row_key")).alias("least")
+    first = given.groupBy("_text_key").agg(least).join(groups, "_text_key").groupBy("group_key").agg(F.min("least").alias("least"))
+    chosen = scratch.keep(first.select("least._row_key"))
+    kept = given.join(chosen, "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    wordless = given.where(~F.coalesce(F.col(text).rlike(WORD), F.lit(False)))
+    return kept.unionByName(wordless).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _groups_of_texts(
+    texts: DataFrame, similarity: float, tolerance: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(_text_key, node, group_key) of every text with a word, (node, component) of the sets with links, and the sets' shingles."""
+    sign = batched(_sign, "node long, bands array<long>, sketch array<long>")
+    signed = scratch.keep(texts.select("_text_key", sign("text").alias("s")).select("_text_key", "s.*").where("node is not null"))
+    sets = scratch.keep(signed.dropDuplicates(["node"]).select("node", "bands", "sketch"))
+    links, shingled = _find_links(texts, signed, sets, similarity, tolerance, scratch)
+    components = connected_components(links, scratch).withColumnRenamed("vertex", "node")
+    different = signed.groupBy("_text_key").agg(F.min("node").alias("node"))
+    groups = different.join(components, "node", "left").select("_text_key", "node", F.coalesce("component", "node").alias("group_key"))
+    return scratch.keep(groups), components, shingled
+
+
+def _join_copies(given: DataFrame, labels: DataFrame, copies: DataFrame, doc: str) -> DataFrame:
+    """``given`` with the labels of its texts; the copies of a text that makes up much of the table go to many tasks."""
+    total = copies.agg(F.sum("copies")).first()[0] or 0
+    # Fewer than COPY_PARTS texts can have more than this share of the rows, so they fit on every executor.
+    often = copies.where(F.col("copies") > total / COPY_PARTS).select("_text_key", F.lit(COPY_PARTS).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = given.join(F.broadcast(often), "_text_key", "left").withColumn("_part", F.pmod(row_key(doc), parts).cast("int")).drop("parts")
+    spread = labels.join(F.broadcast(often), "_text_key", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(spread.drop("parts"), ["_text_key", "_part"], "left").drop("_text_key", "_part")
+
+
 def _find_links(
     texts: DataFrame, signed: DataFrame, sets: DataFrame, similarity: float, tolerance: float, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:

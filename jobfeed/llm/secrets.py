@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from jobfeed.llm.text import public, row_key
+from jobfeed.llm.text import keeps_all_columns, row_key
 from jobfeed.session import Scratch
 
 #: A value found with more distinct owners than this is a copied example.
@@ -66,6 +66,7 @@ def _matches(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), found)
 
 
+@keeps_all_columns
 def find_secrets(
     docs: DataFrame,
     text: str = "text",
@@ -86,7 +87,6 @@ def find_secrets(
     one owner or repository of its own.  Repeated rows each get the same
     secrets.  A column of ``docs`` named secrets is replaced.
     """
-    docs = public(docs)
     scratch = scratch or Scratch(docs.sparkSession)
     given = docs.drop("secrets").withColumn("_key", row_key(repository, owner, text))
     none = F.lit("\0")

@@ -22,10 +22,10 @@ class ChainModel:
         weights = self.features
         return [sum(weights.get(f, 0.0) for f in item) for item in items]
 
-    def decode(self, items: Sequence) -> list[bool]:
-        """The most likely labels of the whole sequence (the Viterbi path)."""
+    def decode(self, scores: list[float]) -> list[bool]:
+        """The most likely labels of the whole sequence (the Viterbi path), from the scores of its items."""
         best, back = (0.0, 0.0), []
-        for n, score in enumerate(self.scores(items)):
+        for n, score in enumerate(scores):
             into = [[best[a] + (self.steps[a][b] if n else 0.0) for a in (0, 1)] for b in (0, 1)]
             back.append((into[0][1] > into[0][0], into[1][1] > into[1][0]))
             best = (max(into[0]), max(into[1]) + score)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import public
+from jobfeed.llm.text import keeps_all_columns
 from jobfeed.session import Scratch
 
 #: A line on a greater share of a site's pages than this is boilerplate.
@@ -19,6 +19,7 @@ MAX_RATIO = 0.1
 LEAST_PAGES = 5
 
 
+@keeps_all_columns
 def drop_site_boilerplate(
     pages: DataFrame,
     text: str = "text",
@@ -38,7 +39,6 @@ def drop_site_boilerplate(
     fewer than ``least_pages`` pages.  Repeated rows stay.  A column of
     ``pages`` named n_dropped is replaced.
     """
-    pages = public(pages)
     scratch = scratch or Scratch(pages.sparkSession)
     common = scratch.keep(boilerplate_lines(pages, text, site, max_ratio, least_pages))
     lines = F.split(F.col(text), "\n")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ def batched(function: Callable, returns: str) -> Callable:
     return F.pandas_udf(function, returns).asNondeterministic()
 
 
-def public(rows: DataFrame) -> DataFrame:
-    """The rows without columns whose names start with an underscore: those names are the operators' own."""
-    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("_")])
+def keeps_all_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator return columns of its first table whose names start with an underscore.
+
+    The operators use such names for columns of their own, so the caller's have
+    other names while the operator runs.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        mark = "given "
+        while any(c.startswith(mark) for c in rows.columns):
+            mark += " "
+        renamed = {c: mark + c for c in rows.columns if c.startswith("_")}
+        if not renamed:
+            return operator(rows, *args, **kwargs)
+        new = lambda value: renamed.get(value, value) if isinstance(value, str) else value
+        found = operator(
+            rows.toDF(*map(new, rows.columns)), *map(new, args), **{name: new(value) for name, value in kwargs.items()}
+        )
+        old = {v: k for k, v in renamed.items()}
+        return found.toDF(*[old.get(c, c) for c in found.columns])
+
+    return run

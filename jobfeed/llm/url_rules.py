@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.text import ascii_lower, public
+from jobfeed.llm.text import ascii_lower, keeps_all_columns
 
 #: Hexadecimal digits of a digest that the join compares first.
 PREFIX_DIGITS = 8
@@ -30,6 +30,7 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _AFTER_SCHEME, 2), F.lit(""))
 
 
+@keeps_all_columns
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` with the host, path, deciding rule and verdict of each row's URL.
 
@@ -42,7 +43,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     rules with a null or an empty host are left out.  Columns of ``pages`` named host, path, rule
     or verdict are replaced.  Without rules every row gets the default.
     """
-    pages = public(pages)
     parts = pages.withColumn("_host", url_host(F.col(url))).withColumn("_path", url_path(F.col(url)))
     listed = rules.where("host != '' and path is not null and verdict is not null").select(
         F.concat("host", "path").alias("rule"),

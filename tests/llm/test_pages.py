@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from jobfeed.llm import html_blocks, labelled_pages, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>A title</title><style>p{}</style><script>var x="</p><p>no</p>";</script></head>
@@ -39,6 +41,19 @@ def test_blocks_of_broken_markup():
     assert len(texts("<div>a" * 3000)) == 3000
 
 
+def test_deeply_nested_pages_take_time_in_proportion_to_their_size():
+    model = main_text.trained_model()
+    page = lambda depth: "".join(f"<div class='{'abcdefghij'[i % 10]}{chr(97 + i // 10 % 26) * (i // 260 + 1)}'>Text {i}.</p>" for i in range(depth))
+
+    def seconds(depth: int) -> float:
+        html, start = page(depth), time.process_time()
+        main_text.main_text(html, model)
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(16000) < 20 * max(seconds(2000), 0.01)
+
+
 def test_formulas_are_read_within_their_block():
     formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding='x'>E = m</annotation></semantics></math>"
     blocks = html_blocks.leaf_blocks(f"<p>Here {formula} holds.<p>An empty one:<math/> none")

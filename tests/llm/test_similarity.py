@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -88,9 +89,10 @@ def test_pruning_keeps_pairs_at_the_threshold():
     assert (unlike <= limits).all(1).mean() < 0.01
 
 
-@pytest.mark.parametrize("part", [2000, 7])
-def test_vectors_are_linked_as_all_pairs_say(spark, monkeypatch, part):
+@pytest.mark.parametrize(("part", "coordinates"), [(2000, 1), (7, 2), (2000, 4)])
+def test_vectors_are_linked_as_all_pairs_say(spark, monkeypatch, part, coordinates):
     monkeypatch.setattr(vector_links, "PART", part)
+    monkeypatch.setattr(vector_links, "coordinates_for", lambda mates: coordinates)
     pick = np.random.default_rng(4)
     centres = pick.standard_normal((6, 12))
     near = [(c + pick.standard_normal(12) * pick.choice([0.02, 0.1, 0.2]) * np.linalg.norm(c) / 4).tolist() for c in centres for _ in range(25)]
@@ -129,3 +131,32 @@ def test_vector_with_a_null_is_linked_with_nothing(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(vectors).collect()}
     assert found == {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (0, 4)}
+
+
+def test_share_of_compared_pairs_falls_as_vectors_are_added():
+    """Of the pairs of one label, the part that shares a cell, for as many coordinates as the size of a label asks for."""
+    units = np.random.default_rng(8).standard_normal((3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    shares = []
+    for mates in (1000, 10_000, 1_000_000):
+        coordinates = vector_links.coordinates_for(mates)
+        held = Counter(place for x in units for place in zip(*vector_links._cells(x, 0.98, coordinates)))
+        shares.append(sum(n * (n - 1) for n in held.values()) / len(units) / (len(units) - 1))
+    assert shares[1] < 0.75 * shares[0] and shares[2] < 0.4 * shares[1]
+
+
+def test_one_text_of_each_group_stays(spark):
+    texts = made_up_texts()
+    rows = [(i if i != 3 else None, t, i) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, _id long")
+    groups = near_duplicates.group_near_duplicates(df)
+    kept = near_duplicates.drop_near_duplicates(df)
+    assert groups.columns == [*df.columns, "group_id", "n_links", "group_key"] and kept.columns == df.columns
+    found = groups.collect()
+    want = {r.group_key: r.group_id for r in found if r.group_key is not None}
+    key_of = {r._id: r.group_key for r in found}
+    left = kept.collect()
+    assert sorted(key_of[r._id] for r in left if key_of[r._id] is not None) == sorted(want)
+    assert all(r.doc_id == want[key_of[r._id]] for r in left if key_of[r._id] is not None)
+    assert sum(key_of[r._id] is None for r in left) == sum(not shingle_set(t) for t in texts + texts[:2])
+    assert near_duplicates.drop_near_duplicates(df.limit(0)).count() == 0
