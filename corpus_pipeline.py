@@ -21,15 +21,15 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language; those without a letter go.  A missing ``lang`` is filled in.
+    """Documents with the language of their text as ``lang``; those without a letter go.
 
-    Where no document has a ``lang`` there is nothing to learn from, and all stay.
+    Where no document has a ``lang`` there is nothing to learn from, and it stays null.
     """
     model = languages.train_languages(docs)
     if model is None:
-        return docs.select(*COLUMNS)
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = languages.identify_languages(docs.select(*COLUMNS), model).where(F.col("language") != languages.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "language")).select(*COLUMNS)
+    return found.withColumn("lang", F.col("language")).select(*COLUMNS)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +40,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the least id."""
-    found = near_duplicates.group_near_duplicates(docs.select(*COLUMNS))
-    first = found.where("group_key is not null and doc_id <=> group_id").dropDuplicates(["group_key"])
-    return first.unionByName(found.where("group_key is null")).select(*COLUMNS)
+    return near_duplicates.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
