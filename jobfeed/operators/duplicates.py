@@ -19,7 +19,7 @@ from jobfeed.functions.text import SPACE_CLASS
 from jobfeed.operators.graph import connected_components
 from jobfeed.operators.models import FLAG_COLUMNS
 from jobfeed.operators.util import feed_of
-from jobfeed.session import checkpoint_root
+from jobfeed.session import Scratch, checkpoint_root
 
 JACCARD_THRESHOLD = 0.8
 SHINGLE_WORDS = 3
@@ -100,11 +100,10 @@ def shingle_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, materialize(sets.select("set_id", "shingles", F.size("shingles").alias("size")))
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
-    """Every pair of distinct shingle sets with Jaccard at least ``threshold`` (set_a < set_b), exactly.
+def prefix_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """(set_id, size, shingle, at, met): the rarest shingles of each set, one of which any similar set has among its own.
 
-    Candidates share a prefix shingle (rarest first) and pass the size filter;
-    each candidate's Jaccard is then computed from the two arrays.
+    ``at`` is a shingle's place in its set, rarest first, and ``met`` how often other sets hold the set's prefix.
     """
     tokens = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequency = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
@@ -112,22 +111,28 @@ def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) ->
     # A tolerance keeps rounding from shortening a prefix; a longer one only adds candidates.
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(EPSILON)).cast("int") + 1
     ordered = ranked.groupBy("set_id", "size").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order"))
-    prefixes = ordered.select(
-        "set_id", "size", F.explode(F.slice("order", 1, prefix_len)).alias("p")
-    ).select("set_id", "size", F.col("p.shingle").alias("shingle"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id")))
-        .where(
-            (F.col("b.size") + F.lit(EPSILON) >= F.col("a.size") * F.lit(threshold))
-            & (F.col("a.size") + F.lit(EPSILON) >= F.col("b.size") * F.lit(threshold))
-        )
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-        .distinct()
+    prefix = ordered.select("set_id", "size", F.slice("order", 1, prefix_len).alias("prefix"))
+    met = F.aggregate("prefix", F.lit(0).cast("long"), lambda total, p: total + p["df"])
+    return prefix.select("set_id", "size", met.alias("met"), F.posexplode("prefix").alias("at", "p")).select(
+        "set_id", "size", F.col("p.shingle").alias("shingle"), "at", "met"
     )
+
+
+def _may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether sets that share a shingle of their prefixes can be similar, if it is the first that they share.
+
+    No shingle before it is common to both, so at most the shorter of the two rests is.
+    """
+    rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
+    both = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return rest + F.lit(EPSILON) >= both * F.lit(threshold / (1 + threshold))
+
+
+def _scored(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidates (set_a, set_b) with Jaccard at least ``threshold``, computed from their shingles."""
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("sh_a"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("sh_b"))
-    scored = candidates.join(sa, "set_a").join(sb, "set_b").select(
+    scored = candidates.distinct().join(sa, "set_a").join(sb, "set_b").select(
         "set_a",
         "set_b",
         F.size(F.array_intersect("sh_a", "sh_b")).alias("common"),
@@ -137,12 +142,49 @@ def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) ->
     return kept.select("set_a", "set_b", (F.col("common") / F.col("union")).alias("jaccard"))
 
 
+def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+    """Every pair of distinct shingle sets with Jaccard at least ``threshold`` (set_a < set_b), exactly."""
+    prefixes = prefix_shingles(sets, threshold)
+    a, b = prefixes.alias("a"), prefixes.alias("b")
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
+    met = a.join(b, same & _may_be_similar("a", "b", threshold))
+    return _scored(met.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")), sets, threshold)
+
+
+def similar_set_components(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+    """(set_id, component): the sets that have a similar one, and the least set that chains of similar sets reach.
+
+    Thousands of variants of one text are all similar, so not all pairs are made.  Each set is
+    first compared with the most typical set of each of its prefix shingles.  Only
+    sets that this left apart are then compared with the others that share a shingle with them.
+    """
+    scratch = Scratch(sets.sparkSession)
+    prefixes = scratch.keep(prefix_shingles(sets, threshold))
+    hub = F.max_by(F.struct("set_id", "size", "at"), F.struct("met", "set_id")).alias("hub")
+    hubs = scratch.keep(prefixes.groupBy("shingle").agg(hub, F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle", "hub.*"))
+    a, b = prefixes.alias("a"), hubs.alias("b")
+    pair = lambda x, y: (F.least(x, y).alias("set_a"), F.greatest(x, y).alias("set_b"))
+    stars = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") != F.col("b.set_id")) & _may_be_similar("a", "b", threshold))
+    first = scratch.keep(_scored(stars.select(*pair(F.col("a.set_id"), F.col("b.set_id"))), sets, threshold).select("set_a", "set_b"))
+    components = connected_components(first, scratch).withColumnRenamed("vertex", "set_id")
+
+    part = F.coalesce("component", "set_id").alias("part")
+    placed = prefixes.join(hubs.select("shingle"), "shingle").join(components, "set_id", "left").select(*prefixes.columns, part)
+    hub_parts = hubs.join(components, "set_id", "left").select("shingle", part.alias("hub_part"))
+    strays = scratch.keep(placed.join(hub_parts, "shingle").where("part != hub_part"))
+    a, b = strays.alias("a"), placed.join(strays.select("shingle").distinct(), "shingle", "left_semi").alias("b")
+    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & _may_be_similar("a", "b", threshold)
+    second = scratch.keep(_scored(a.join(b, apart).select(*pair(F.col("a.set_id"), F.col("b.set_id"))), sets, threshold).select("set_a", "set_b"))
+    if second.isEmpty():
+        return components
+    return connected_components(first.unionByName(second), scratch).withColumnRenamed("vertex", "set_id")
+
+
 def duplicate_clusters(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Posts in clusters of two or more near-duplicates, with the cluster id and size."""
     members, sets = shingle_sets(posts_with_text(dim))
-    pairs = similar_set_pairs(sets, threshold)
     # Only sets with a link are in the component table; any other set is its own cluster.
-    components = connected_components(pairs.select("set_a", "set_b")).withColumnRenamed("vertex", "set_id")
+    components = similar_set_components(sets, threshold)
     clustered = members.join(components, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
     sizes = clustered.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

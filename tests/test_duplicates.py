@@ -79,14 +79,37 @@ def test_clusters_match_brute_force(spark, small_dir, odd_dir, folder):
     assert got == want
 
 
-def test_near_duplicate_pairs_cover_every_similar_pair(spark, small_dir):
+def test_near_duplicate_pairs_are_those_of_a_comparison_of_all_sets(spark, small_dir):
     dim = layers(spark, small_dir).dim_jobs
-    pairs = duplicates.near_duplicate_pairs(dim).collect()
-    assert all(p.jaccard >= 0.8 - 1e-9 and p.job_id_a < p.job_id_b for p in pairs)
-    linked = {(p.job_id_a, p.job_id_b) for p in pairs}
-    clusters = {r.job_id: r.cluster_id for r in duplicates.duplicate_clusters(dim).collect()}
-    for a, b in linked:
-        assert clusters[a] == clusters[b]
+    least: dict[frozenset, str] = {}
+    for r in duplicates.posts_with_text(dim).orderBy("job_id").collect():
+        least.setdefault(brute_shingles(r.text), r.job_id)
+    want = {
+        tuple(sorted((least[a], least[b])))
+        for a, b in itertools.combinations(least, 2)
+        if len(a & b) >= 0.8 * len(a | b) - 1e-9
+    }
+    found = duplicates.near_duplicate_pairs(dim).collect()
+    assert want and {(p.job_id_a, p.job_id_b) for p in found if p.jaccard < 1} == want
+
+
+def test_variants_of_a_template_give_few_pairs(spark, monkeypatch):
+    # Made-up posts: one text with another word in one of three places each time, and a chain that leads away from it.
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words[:at] + [f"x{i}"] + words[at + 1 :]) for i in range(900) for at in (5, 20, 40)[i % 3 : i % 3 + 1]]
+    texts += [" ".join(words[k:] + [f"y{j}" for j in range(k)]) for k in range(0, 40, 2)]
+    rows = [(f"{i:04}", t) for i, t in enumerate(texts)]
+    compared, scored = [], duplicates._scored
+
+    def counting(candidates, *args):
+        compared.append(candidates.distinct().count())
+        return scored(candidates, *args)
+
+    monkeypatch.setattr(duplicates, "_scored", counting)
+    dim = spark.createDataFrame(rows, "job_id string, job_text string")
+    got = {r.job_id: (r.cluster_id, r.cluster_size) for r in duplicates.duplicate_clusters(dim).collect()}
+    assert got == brute_clusters(dict(rows))
+    assert sum(compared) < 20 * len(rows)
 
 
 def test_unique_announcements_take_the_latest_wording_of_all_copies(spark):
