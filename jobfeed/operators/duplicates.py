@@ -3,8 +3,10 @@
 Near-duplicates use word shingles and the Jaccard similarity of shingle sets.
 All pairs above the threshold are found exactly with a prefix-filter
 similarity join: shingles are ranked rarest first, and two sets with Jaccard
-at least ``t`` must share one of the first ``n - ceil(t * n) + 1`` shingles of
-each.  Identical shingle sets are collapsed first, so a text copied a million
+at least ``t`` lack few of each other's, so they share some of the first ones.
+Posts built from the same phrases share those too without being similar.  Bits that count
+shingles by parity tell them apart inside the join, so hardly any other pair leaves it.
+Identical shingle sets are collapsed first, so a text copied a million
 times is one set, not a million-squared pairs.  Clusters are the connected
 components of the similarity graph.
 """
@@ -19,26 +21,14 @@ from jobfeed.functions.text import SPACE_CLASS
 from jobfeed.operators.graph import connected_components
 from jobfeed.operators.models import FLAG_COLUMNS
 from jobfeed.operators.util import feed_of
-from jobfeed.session import Scratch, checkpoint_root
+from jobfeed.session import Scratch
 
 JACCARD_THRESHOLD = 0.8
 SHINGLE_WORDS = 3
 # Slack for comparisons of small integer ratios against a fractional threshold.
 EPSILON = 1e-9
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a DataFrame to the shared checkpoint folder, computing it once.
-
-    An eager checkpoint runs its plan once to count and once more to write,
-    unless the rows are cached in between; the cache is dropped once the
-    checkpoint is written.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint()
-    cached.unpersist()
-    return out
+# Sets of so many shingles find similar ones by two shared shingles, others by one.
+PAIRED_SIZES = (4, 64)
 
 
 def text_key(text: Column | str) -> Column:
@@ -70,16 +60,17 @@ def shingles(text: Column | str) -> Column:
 
     A text of fewer than three words has its whole word list as its one
     shingle.  The runs come from zipping the word list with itself shifted by
-    one and two, so each text is split a fixed number of times rather than
-    once per word.
+    one and two.  The list is passed on as the one element of an array, so each text is
+    split once and not at every mention of its words.
     """
-    w = words(text)
-    zipped = F.arrays_zip(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), F.slice(w, 3, F.greatest(F.size(w), F.lit(1))))
-    runs = F.transform(
-        F.filter(zipped, lambda s: s["2"].isNotNull()), lambda s: F.concat_ws(" ", s["0"], s["1"], s["2"])
-    )
-    short = F.array(F.array_join(w, " "))
-    return F.array_sort(F.array_distinct(F.when(F.size(w) < SHINGLE_WORDS, short).otherwise(runs)))
+
+    def runs(w: Column) -> Column:
+        zipped = F.arrays_zip(*[F.slice(w, start, F.greatest(F.size(w), F.lit(1))) for start in (1, 2, 3)])
+        full = F.filter(zipped, lambda s: s["2"].isNotNull())
+        short = F.array(F.array_join(w, " "))
+        return F.when(F.size(w) < SHINGLE_WORDS, short).otherwise(F.transform(full, lambda s: F.concat_ws(" ", s["0"], s["1"], s["2"])))
+
+    return F.array_sort(F.array_distinct(F.transform(F.array(words(text)), runs)[0]))
 
 
 def posts_with_text(dim: DataFrame) -> DataFrame:
@@ -87,94 +78,141 @@ def posts_with_text(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("job_text").isNotNull()).groupBy("job_id").agg(F.max("job_text").alias("text"))
 
 
-def shingle_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(members, sets): each post's set id, and one row per distinct shingle set.
+def shingle_sets(posts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """(members, sets): each post's set id, and one row per distinct shingle set with its least job id.
 
-    A set's id is the least job id among the posts that have it.
-    Both are checkpointed: the similarity join reads the sets several times,
-    and shingling every text once is the expensive step.
+    Shingles are held as 64-bit hashes, a third of their text, and a set's id is the hash of
+    those.  Both are stored: shingling every text once is the expensive step.
     """
-    with_sets = materialize(posts.select("job_id", shingles("text").alias("shingles")))
-    sets = with_sets.groupBy("shingles").agg(F.min("job_id").alias("set_id"))
-    members = with_sets.join(sets, "shingles").select("job_id", "set_id")
-    return members, materialize(sets.select("set_id", "shingles", F.size("shingles").alias("size")))
+    hashes = F.transform(shingles("text"), lambda s: F.xxhash64(s))
+    hashed = scratch.keep(posts.select("job_id", hashes.alias("shingles"))).withColumn("set_id", F.xxhash64("shingles"))
+    sets = hashed.groupBy("set_id").agg(F.min("job_id").alias("first_id"), F.any_value("shingles").alias("shingles"))
+    return hashed.select("job_id", "set_id"), scratch.keep(sets)
+
+
+def _parity(shingle_hashes: Column, shift: int) -> Column:
+    """64 bits, each the parity of the number of shingles that fall on it."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, shift).bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(shingle_hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
-def prefix_shingles(sets: DataFrame, threshold: float) -> DataFrame:
-    """(set_id, size, shingle, at, met): the rarest shingles of each set, one of which any similar set has among its own.
+def set_profiles(sets: DataFrame, threshold: float) -> DataFrame:
+    """What it takes to find the sets similar to each one: its size, parity bits and rarest shingles.
 
-    ``at`` is a shingle's place in its set, rarest first, and ``met`` how often other sets hold the set's prefix.
+    With its shingles ordered rarest first, a set has few that a similar set lacks: at most ``spare``,
+    or ``fewer`` if the other set is no smaller.  ``rare`` holds the shingles up to there that other
+    sets have too, with their places; ``met`` is how often sets hold them.
     """
-    tokens = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    tokens = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequency = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(frequency, "shingle")
-    # A tolerance keeps rounding from shortening a prefix; a longer one only adds candidates.
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(EPSILON)).cast("int") + 1
-    ordered = ranked.groupBy("set_id", "size").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order"))
-    prefix = ordered.select("set_id", "size", F.slice("order", 1, prefix_len).alias("prefix"))
-    met = F.aggregate("prefix", F.lit(0).cast("long"), lambda total, p: total + p["df"])
-    return prefix.select("set_id", "size", met.alias("met"), F.posexplode("prefix").alias("at", "p")).select(
-        "set_id", "size", F.col("p.shingle").alias("shingle"), "at", "met"
+    order = F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order")
+    ordered = tokens.join(frequency, "shingle").groupBy("set_id").agg(order).withColumn("size", F.size("order"))
+    # A tolerance keeps rounding from lowering a bound; a higher one only adds candidates.
+    least_size = F.ceil(F.col("size") * F.lit(threshold) - F.lit(EPSILON)).cast("int")
+    fewer = F.col("size") - F.ceil(F.col("size") * F.lit(2 * threshold / (1 + threshold)) - F.lit(EPSILON)).cast("int")
+    start = F.slice("order", 1, F.col("size") - least_size + 2)
+    placed = F.transform(start, lambda s, at: F.struct(at.alias("at"), s["df"].alias("df"), s["shingle"].alias("shingle")))
+    hashes = F.col("order.shingle")
+    return ordered.select(
+        "set_id", "size", least_size.alias("least_size"), fewer.alias("fewer"),
+        _parity(hashes, 3).alias("bits"),
+        _parity(hashes, 23).alias("more_bits"),
+        F.aggregate(start, F.lit(0).cast("long"), lambda total, s: total + s["df"]).alias("met"),
+        F.filter(placed, lambda s: s["df"] > 1).alias("rare"),
     )
 
 
-def _may_be_similar(a: str, b: str, threshold: float) -> Column:
-    """Whether sets that share a shingle of their prefixes can be similar, if it is the first that they share.
+def with_keys(profiles: DataFrame) -> DataFrame:
+    """The profiles once per ``key``; similar sets have one in common.
 
-    No shingle before it is common to both, so at most the shorter of the two rests is.
+    The first two shingles that both sets have are among the rarest of each, so every two of those
+    are a key; of long sets, which have many such pairs, every single one is.  ``as_smaller`` marks
+    the keys by which a set is found by sets of at least its size.
     """
-    rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
+    low, high = PAIRED_SIZES
+    none = F.slice("rare", 1, 0)
+    # A set looks for smaller ones by the kinds of key that those have.
+    by_two = F.when((F.col("size") >= low) & (F.col("least_size") <= high), F.slice("rare", F.col("_i") + 2, F.size("rare")))
+    by_one = F.when(
+        ((F.col("least_size") < low) | (F.col("size") > high)) & (F.col("_s.at") <= F.col("size") - F.col("least_size")),
+        F.array(F.lit(None).cast(profiles.schema["rare"].dataType.elementType)),
+    )
+    others = F.concat(by_two.otherwise(none), by_one.otherwise(none))
+    keyed = profiles.select("*", F.posexplode("rare").alias("_i", "_s")).select("*", F.explode(others).alias("_t"))
+    paired, alone = F.col("size").between(low, high), F.col("_t").isNull()
+    return keyed.select(
+        *[c for c in profiles.columns if c not in ("least_size", "fewer", "rare")],
+        F.when(alone, F.col("_s.shingle")).otherwise(F.xxhash64("_s.shingle", "_t.shingle")).alias("key"),
+        F.when(alone, ~paired & (F.col("_s.at") <= F.col("fewer")))
+        .otherwise(paired & (F.col("_t.at") <= F.col("fewer") + 1)).alias("as_smaller"),
+    )
+
+
+def _may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether two sets can be similar, by their sizes and by how many parities differ: no more than shingles do."""
+    differing = F.greatest(*[F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits", "more_bits")])
+    smaller, larger = (f(f"{a}.size", f"{b}.size") for f in (F.least, F.greatest))
     both = F.col(f"{a}.size") + F.col(f"{b}.size")
-    return rest + F.lit(EPSILON) >= both * F.lit(threshold / (1 + threshold))
+    return (smaller + F.lit(EPSILON) >= larger * F.lit(threshold)) & (
+        differing <= both * F.lit((1 - threshold) / (1 + threshold)) + F.lit(EPSILON)
+    )
+
+
+def _is_smaller(a: str, b: str) -> Column:
+    """Whether set ``a`` comes before ``b`` by size, then id."""
+    return F.struct(f"{a}.size", f"{a}.set_id") < F.struct(f"{b}.size", f"{b}.set_id")
+
+
+def _pair(a: str, b: str) -> tuple[Column, Column]:
+    ids = F.col(f"{a}.set_id"), F.col(f"{b}.set_id")
+    return F.least(*ids).alias("set_a"), F.greatest(*ids).alias("set_b")
 
 
 def _scored(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidates (set_a, set_b) with Jaccard at least ``threshold``, computed from their shingles."""
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("sh_a"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("sh_b"))
+    common = F.size(F.array_intersect("sh_a", "sh_b"))
     scored = candidates.distinct().join(sa, "set_a").join(sb, "set_b").select(
-        "set_a",
-        "set_b",
-        F.size(F.array_intersect("sh_a", "sh_b")).alias("common"),
-        F.size(F.array_union("sh_a", "sh_b")).alias("union"),
+        "set_a", "set_b", common.alias("common"), (F.size("sh_a") + F.size("sh_b") - common).alias("union")
     )
     kept = scored.where(F.col("common") + F.lit(EPSILON) >= F.col("union") * F.lit(threshold))
     return kept.select("set_a", "set_b", (F.col("common") / F.col("union")).alias("jaccard"))
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+def similar_set_pairs(sets: DataFrame, scratch: Scratch, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Every pair of distinct shingle sets with Jaccard at least ``threshold`` (set_a < set_b), exactly."""
-    prefixes = prefix_shingles(sets, threshold)
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
-    met = a.join(b, same & _may_be_similar("a", "b", threshold))
-    return _scored(met.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")), sets, threshold)
+    profiles = scratch.keep(set_profiles(sets, threshold))
+    keyed = with_keys(profiles)
+    a, b = keyed.where("as_smaller").alias("a"), keyed.alias("b")
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & _is_smaller("a", "b") & _may_be_similar("a", "b", threshold))
+    return _scored(met.select(*_pair("a", "b")), sets, threshold)
 
 
-def similar_set_components(sets: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
+def similar_set_components(sets: DataFrame, scratch: Scratch, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """(set_id, component): the sets that have a similar one, and the least set that chains of similar sets reach.
 
     Thousands of variants of one text are all similar, so not all pairs are made.  Each set is
-    first compared with the most typical set of each of its prefix shingles.  Only
-    sets that this left apart are then compared with the others that share a shingle with them.
+    first compared with the most typical set of each of its keys.  Only sets that
+    this left apart are then compared with the others that share a key with them.
     """
-    scratch = Scratch(sets.sparkSession)
-    prefixes = scratch.keep(prefix_shingles(sets, threshold))
-    hub = F.max_by(F.struct("set_id", "size", "at"), F.struct("met", "set_id")).alias("hub")
-    hubs = scratch.keep(prefixes.groupBy("shingle").agg(hub, F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle", "hub.*"))
-    a, b = prefixes.alias("a"), hubs.alias("b")
-    pair = lambda x, y: (F.least(x, y).alias("set_a"), F.greatest(x, y).alias("set_b"))
-    stars = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") != F.col("b.set_id")) & _may_be_similar("a", "b", threshold))
-    first = scratch.keep(_scored(stars.select(*pair(F.col("a.set_id"), F.col("b.set_id"))), sets, threshold).select("set_a", "set_b"))
+    profiles = scratch.keep(set_profiles(sets, threshold))
+    about = ["set_id", "size", "bits", "more_bits"]
+    keyed = with_keys(profiles)
+    hub = F.max_by(F.struct(*about), F.struct("met", "set_id")).alias("hub")
+    hubs = scratch.keep(keyed.groupBy("key").agg(hub, F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub.*"))
+    same_key = F.col("a.key") == F.col("b.key")
+    stars = keyed.alias("a").join(hubs.alias("b"), same_key & (F.col("a.set_id") != F.col("b.set_id")) & _may_be_similar("a", "b", threshold))
+    first = scratch.keep(_scored(stars.select(*_pair("a", "b")), sets, threshold).select("set_a", "set_b"))
     components = connected_components(first, scratch).withColumnRenamed("vertex", "set_id")
 
-    part = F.coalesce("component", "set_id").alias("part")
-    placed = prefixes.join(hubs.select("shingle"), "shingle").join(components, "set_id", "left").select(*prefixes.columns, part)
-    hub_parts = hubs.join(components, "set_id", "left").select("shingle", part.alias("hub_part"))
-    strays = scratch.keep(placed.join(hub_parts, "shingle").where("part != hub_part"))
-    a, b = strays.alias("a"), placed.join(strays.select("shingle").distinct(), "shingle", "left_semi").alias("b")
-    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & _may_be_similar("a", "b", threshold)
-    second = scratch.keep(_scored(a.join(b, apart).select(*pair(F.col("a.set_id"), F.col("b.set_id"))), sets, threshold).select("set_a", "set_b"))
+    part = F.coalesce("component", "set_id")
+    hub_parts = hubs.join(components, "set_id", "left").select("key", part.alias("hub_part"))
+    placed = with_keys(profiles.join(components, "set_id", "left").withColumn("part", part).drop("component", "met")).join(hub_parts, "key")
+    a, b = placed.where("part != hub_part").alias("a"), placed.alias("b")
+    finds = F.when(_is_smaller("a", "b"), F.col("a.as_smaller")).otherwise(F.col("b.as_smaller"))
+    apart = a.join(b, same_key & (F.col("a.part") != F.col("b.part")) & finds & _may_be_similar("a", "b", threshold))
+    second = scratch.keep(_scored(apart.select(*_pair("a", "b")), sets, threshold).select("set_a", "set_b"))
     if second.isEmpty():
         return components
     return connected_components(first.unionByName(second), scratch).withColumnRenamed("vertex", "set_id")
@@ -182,16 +220,13 @@ def similar_set_components(sets: DataFrame, threshold: float = JACCARD_THRESHOLD
 
 def duplicate_clusters(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Posts in clusters of two or more near-duplicates, with the cluster id and size."""
-    members, sets = shingle_sets(posts_with_text(dim))
+    scratch = Scratch(dim.sparkSession)
+    members, sets = shingle_sets(posts_with_text(dim), scratch)
     # Only sets with a link are in the component table; any other set is its own cluster.
-    components = similar_set_components(sets, threshold)
-    clustered = members.join(components, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
-    sizes = clustered.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        clustered.join(sizes, "label")
-        .where(F.col("cluster_size") >= 2)
-        .select("job_id", F.col("label").alias("cluster_id"), "cluster_size")
-    )
+    components = similar_set_components(sets, scratch, threshold)
+    clustered = members.join(components, "set_id", "left").select("job_id", F.coalesce("component", "set_id").alias("label"))
+    clusters = clustered.groupBy("label").agg(F.min("job_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(clusters.where(F.col("cluster_size") >= 2), "label").select("job_id", "cluster_id", "cluster_size")
 
 
 def near_duplicate_pairs(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
@@ -201,12 +236,17 @@ def near_duplicate_pairs(dim: DataFrame, threshold: float = JACCARD_THRESHOLD) -
     representative (the least job id), not as all pairs among them; distinct
     sets above the threshold are listed through their representatives.
     """
-    members, sets = shingle_sets(posts_with_text(dim))
-    identical = members.where(F.col("job_id") != F.col("set_id")).select(
-        F.col("set_id").alias("job_id_a"), F.col("job_id").alias("job_id_b"), F.lit(1.0).alias("jaccard")
+    scratch = Scratch(dim.sparkSession)
+    members, sets = shingle_sets(posts_with_text(dim), scratch)
+    first = sets.select("set_id", "first_id")
+    identical = members.join(first, "set_id").where(F.col("job_id") != F.col("first_id")).select(
+        F.col("first_id").alias("job_id_a"), F.col("job_id").alias("job_id_b"), F.lit(1.0).alias("jaccard")
     )
-    similar = similar_set_pairs(sets, threshold).select(
-        F.col("set_a").alias("job_id_a"), F.col("set_b").alias("job_id_b"), "jaccard"
+    named = similar_set_pairs(sets, scratch, threshold)
+    for side in ("a", "b"):
+        named = named.join(first.toDF(f"set_{side}", f"first_{side}"), f"set_{side}")
+    similar = named.select(
+        F.least("first_a", "first_b").alias("job_id_a"), F.greatest("first_a", "first_b").alias("job_id_b"), "jaccard"
     )
     return identical.unionByName(similar)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 from datetime import datetime
 
@@ -112,6 +113,26 @@ def test_variants_of_a_template_give_few_pairs(spark, monkeypatch):
     assert sum(compared) < 20 * len(rows)
 
 
+def test_posts_of_the_same_phrases_are_not_compared_unless_similar(spark, monkeypatch):
+    # Made-up posts: each is put together from a few stock phrases and ends in a link of its own.
+    pick = random.Random(5)
+    phrases = [[f"p{place}c{choice}w{w}" for w in range(4)] for place in range(6) for choice in range(4)]
+    texts = [" ".join(w for place in range(6) for w in phrases[4 * place + pick.randrange(4)]) + f" link{i}" for i in range(500)]
+    posts = {f"{i:04}": text for i, text in enumerate(texts)}
+    sets = {i: brute_shingles(text) for i, text in posts.items()}
+    want = {(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) - 1e-9}
+    compared, scored = [], duplicates._scored
+
+    def counting(candidates, *args):
+        compared.append(candidates.distinct().count())
+        return scored(candidates, *args)
+
+    monkeypatch.setattr(duplicates, "_scored", counting)
+    dim = spark.createDataFrame(list(posts.items()), "job_id string, job_text string")
+    assert {(p.job_id_a, p.job_id_b) for p in duplicates.near_duplicate_pairs(dim).collect()} == want
+    assert want and sum(compared) < 2 * len(want) + len(posts)
+
+
 def test_unique_announcements_take_the_latest_wording_of_all_copies(spark):
     text = "we look for a data engineer in berlin who likes streams and tables and tests a lot more"
     at = lambda day: datetime(2024, 1, day)
