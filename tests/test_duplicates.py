@@ -113,7 +113,8 @@ def test_variants_of_a_template_give_few_pairs(spark, monkeypatch):
     assert sum(compared) < 20 * len(rows)
 
 
-def test_posts_of_the_same_phrases_are_not_compared_unless_similar(spark, monkeypatch):
+@pytest.mark.parametrize("job", ["near_duplicate_pairs", "duplicate_clusters"])
+def test_posts_of_the_same_phrases_are_not_compared_unless_similar(spark, monkeypatch, job):
     # Made-up posts: each is put together from a few stock phrases and ends in a link of its own.
     pick = random.Random(5)
     phrases = [[f"p{place}c{choice}w{w}" for w in range(4)] for place in range(6) for choice in range(4)]
@@ -129,7 +130,11 @@ def test_posts_of_the_same_phrases_are_not_compared_unless_similar(spark, monkey
 
     monkeypatch.setattr(duplicates, "_scored", counting)
     dim = spark.createDataFrame(list(posts.items()), "job_id string, job_text string")
-    assert {(p.job_id_a, p.job_id_b) for p in duplicates.near_duplicate_pairs(dim).collect()} == want
+    found = getattr(duplicates, job)(dim).collect()
+    if job == "near_duplicate_pairs":
+        assert {(p.job_id_a, p.job_id_b) for p in found} == want
+    else:
+        assert {p.job_id: (p.cluster_id, p.cluster_size) for p in found} == brute_clusters(posts)
     assert want and sum(compared) < 2 * len(want) + len(posts)
 
 
