@@ -13,6 +13,8 @@ components of the similarity graph.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SHINGLE_WORDS = 3
 EPSILON = 1e-9
 # Sets of so many shingles find similar ones by two shared shingles, others by one.
 PAIRED_SIZES = (4, 64)
+# Fewer shingles than this count as common; their frequencies are held in every task.
+COMMON_SHINGLES = 200_000
 
 
 def text_key(text: Column | str) -> Column:
@@ -85,9 +89,12 @@ def shingle_sets(posts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
     those.  Both are stored: shingling every text once is the expensive step.
     """
     hashes = F.transform(shingles("text"), lambda s: F.xxhash64(s))
-    hashed = scratch.keep(posts.select("job_id", hashes.alias("shingles"))).withColumn("set_id", F.xxhash64("shingles"))
+    stored = scratch.keep(posts.select("job_id", hashes.alias("shingles")))
+    hashed = stored.withColumn("set_id", F.xxhash64("shingles"))
     sets = hashed.groupBy("set_id").agg(F.min("job_id").alias("first_id"), F.any_value("shingles").alias("shingles"))
-    return hashed.select("job_id", "set_id"), scratch.keep(sets)
+    members, sets = scratch.keep(hashed.select("job_id", "set_id")), scratch.keep(sets)
+    scratch.drop(stored)
+    return members, sets
 
 
 def _parity(shingle_hashes: Column, shift: int) -> Column:
@@ -96,29 +103,79 @@ def _parity(shingle_hashes: Column, shift: int) -> Column:
     return F.aggregate(shingle_hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
-def set_profiles(sets: DataFrame, threshold: float) -> DataFrame:
+def shingle_frequencies(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, list]:
+    """(shared, common): how many sets hold each shingle that several do, and the rows of those that very many do."""
+    tokens = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
+    shared = scratch.keep(tokens.where("df > 1"))
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    is_common = F.col("df") > total / COMMON_SHINGLES
+    # Fewer than COMMON_SHINGLES can be that frequent, whatever the number of sets.
+    return shared.where(~is_common), shared.where(is_common).collect()
+
+
+def _common_last(common: list):
+    """A function on Arrow batches of sets: the frequencies of common shingles, which go last, by frequency; others get 0."""
+    known = np.array(sorted((r["shingle"], r["df"]) for r in common), np.int64).reshape(-1, 2)
+
+    def arrange(batches):
+        for batch in batches:
+            lists = batch.column("shingles")
+            sizes, held = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+            df = np.zeros(len(held), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known[:, 0], held), len(known) - 1)
+                df = np.where(known[at, 0] == held, known[at, 1], 0)
+            order = np.lexsort((held, df, np.repeat(np.arange(len(sizes)), sizes)))
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            columns = [pa.ListArray.from_arrays(ends, pa.array(values[order])) for values in (held, df)]
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), *columns], ["set_id", "shingles", "dfs"])
+
+    return arrange
+
+
+def set_profiles(sets: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
     """What it takes to find the sets similar to each one: its size, parity bits and rarest shingles.
 
     With its shingles ordered rarest first, a set has few that a similar set lacks: at most ``spare``,
     or ``fewer`` if the other set is no smaller.  ``rare`` holds the shingles up to there that other
-    sets have too, with their places; ``met`` is how often sets hold them.
+    sets have too, with their places; ``met`` is how often sets hold them.  Sets without any are left out.
+
+    Most shingles of a text are common ones.  Every task knows how frequent those are, so only the
+    others are shuffled to find that out.
     """
-    tokens = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    frequency = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
-    order = F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("order")
-    ordered = tokens.join(frequency, "shingle").groupBy("set_id").agg(order).withColumn("size", F.size("order"))
+    shared, common = shingle_frequencies(sets, scratch)
+    arranged = sets.select("set_id", "shingles").mapInArrow(_common_last(common), "set_id long, shingles array<long>, dfs array<long>")
+    size = F.size("shingles")
     # A tolerance keeps rounding from lowering a bound; a higher one only adds candidates.
-    least_size = F.ceil(F.col("size") * F.lit(threshold) - F.lit(EPSILON)).cast("int")
-    fewer = F.col("size") - F.ceil(F.col("size") * F.lit(2 * threshold / (1 + threshold)) - F.lit(EPSILON)).cast("int")
-    start = F.slice("order", 1, F.col("size") - least_size + 2)
-    placed = F.transform(start, lambda s, at: F.struct(at.alias("at"), s["df"].alias("df"), s["shingle"].alias("shingle")))
-    hashes = F.col("order.shingle")
-    return ordered.select(
-        "set_id", "size", least_size.alias("least_size"), fewer.alias("fewer"),
-        _parity(hashes, 3).alias("bits"),
-        _parity(hashes, 23).alias("more_bits"),
-        F.aggregate(start, F.lit(0).cast("long"), lambda total, s: total + s["df"]).alias("met"),
-        F.filter(placed, lambda s: s["df"] > 1).alias("rare"),
+    least_size = F.ceil(size * F.lit(threshold) - F.lit(EPSILON)).cast("int")
+    fewer = size - F.ceil(size * F.lit(2 * threshold / (1 + threshold)) - F.lit(EPSILON)).cast("int")
+    n_others = F.size(F.filter("dfs", lambda df: df == 0))
+    others = arranged.select("set_id", F.explode(F.slice("shingles", F.lit(1), n_others)).alias("shingle"))
+    found = others.join(shared, "shingle").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("found"))
+    measured = arranged.select(
+        "set_id", size.alias("size"), least_size.alias("least_size"), fewer.alias("fewer"),
+        _parity(F.col("shingles"), 3).alias("bits"),
+        _parity(F.col("shingles"), 23).alias("more_bits"),
+        n_others.alias("n_others"),
+        *[
+            F.slice(c, n_others + 1, F.greatest(size - least_size + 2, F.lit(0))).alias(f"common_{c}")
+            for c in ("dfs", "shingles")
+        ],
+    )
+    common_ones = F.transform(F.arrays_zip("common_dfs", "common_shingles"), lambda s: F.struct(s["common_dfs"].alias("df"), s["common_shingles"].alias("shingle")))
+    alone = F.col("n_others") - F.coalesce(F.size("found"), F.lit(0))
+    span = F.col("size") - F.col("least_size") + 2
+    start = F.slice("order", F.lit(1), F.greatest(span - F.col("alone"), F.lit(0)))
+    profiles = (
+        measured.join(found, "set_id", "left")
+        .withColumn("alone", alone)
+        .withColumn("order", F.when(F.col("found").isNull(), common_ones).otherwise(F.concat("found", common_ones)))
+        .withColumn("start", start)
+    )
+    placed = F.transform("start", lambda s, at: F.struct((at + F.col("alone")).alias("at"), s["df"].alias("df"), s["shingle"].alias("shingle")))
+    met = F.aggregate("start", F.least("alone", span).cast("long"), lambda total, s: total + s["df"])
+    return profiles.where(F.size("start") > 0).select(
+        "set_id", "size", "least_size", "fewer", "bits", "more_bits", met.alias("met"), placed.alias("rare")
     )
 
 
@@ -173,7 +230,7 @@ def _scored(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("sh_a"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("sh_b"))
     common = F.size(F.array_intersect("sh_a", "sh_b"))
-    scored = candidates.distinct().join(sa, "set_a").join(sb, "set_b").select(
+    scored = candidates.join(sa, "set_a").join(sb, "set_b").select(
         "set_a", "set_b", common.alias("common"), (F.size("sh_a") + F.size("sh_b") - common).alias("union")
     )
     kept = scored.where(F.col("common") + F.lit(EPSILON) >= F.col("union") * F.lit(threshold))
@@ -182,11 +239,11 @@ def _scored(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 
 def similar_set_pairs(sets: DataFrame, scratch: Scratch, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
     """Every pair of distinct shingle sets with Jaccard at least ``threshold`` (set_a < set_b), exactly."""
-    profiles = scratch.keep(set_profiles(sets, threshold))
+    profiles = scratch.keep(set_profiles(sets, scratch, threshold))
     keyed = with_keys(profiles)
     a, b = keyed.where("as_smaller").alias("a"), keyed.alias("b")
     met = a.join(b, (F.col("a.key") == F.col("b.key")) & _is_smaller("a", "b") & _may_be_similar("a", "b", threshold))
-    return _scored(met.select(*_pair("a", "b")), sets, threshold)
+    return _scored(scratch.keep(met.select(*_pair("a", "b")).distinct()), sets, threshold)
 
 
 def similar_set_components(sets: DataFrame, scratch: Scratch, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
@@ -196,14 +253,15 @@ def similar_set_components(sets: DataFrame, scratch: Scratch, threshold: float =
     first compared with the most typical set of each of its keys.  Only sets that
     this left apart are then compared with the others that share a key with them.
     """
-    profiles = scratch.keep(set_profiles(sets, threshold))
+    profiles = scratch.keep(set_profiles(sets, scratch, threshold))
     about = ["set_id", "size", "bits", "more_bits"]
     keyed = with_keys(profiles)
-    hub = F.max_by(F.struct(*about), F.struct("met", "set_id")).alias("hub")
-    hubs = scratch.keep(keyed.groupBy("key").agg(hub, F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub.*"))
+    hub = F.max(F.struct("met", *about)).alias("hub")
+    hubs = scratch.keep(keyed.groupBy("key").agg(hub, F.count(F.lit(1)).alias("n")).where("n > 1").select("key", *[f"hub.{c}" for c in about]))
     same_key = F.col("a.key") == F.col("b.key")
     stars = keyed.alias("a").join(hubs.alias("b"), same_key & (F.col("a.set_id") != F.col("b.set_id")) & _may_be_similar("a", "b", threshold))
-    first = scratch.keep(_scored(stars.select(*_pair("a", "b")), sets, threshold).select("set_a", "set_b"))
+    candidates = scratch.keep(stars.select(*_pair("a", "b")).distinct())
+    first = scratch.keep(_scored(candidates, sets, threshold).select("set_a", "set_b"))
     components = connected_components(first, scratch).withColumnRenamed("vertex", "set_id")
 
     part = F.coalesce("component", "set_id")
@@ -212,7 +270,8 @@ def similar_set_components(sets: DataFrame, scratch: Scratch, threshold: float =
     a, b = placed.where("part != hub_part").alias("a"), placed.alias("b")
     finds = F.when(_is_smaller("a", "b"), F.col("a.as_smaller")).otherwise(F.col("b.as_smaller"))
     apart = a.join(b, same_key & (F.col("a.part") != F.col("b.part")) & finds & _may_be_similar("a", "b", threshold))
-    second = scratch.keep(_scored(apart.select(*_pair("a", "b")), sets, threshold).select("set_a", "set_b"))
+    candidates = scratch.keep(apart.select(*_pair("a", "b")).distinct())
+    second = scratch.keep(_scored(candidates, sets, threshold).select("set_a", "set_b"))
     if second.isEmpty():
         return components
     return connected_components(first.unionByName(second), scratch).withColumnRenamed("vertex", "set_id")

@@ -6,11 +6,14 @@ import itertools
 import random
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobfeed.operators import duplicates
 from jobfeed.plans.models import layers
+from jobfeed.session import Scratch
 
 SPACE = re.compile(r"[\s\u0085   -     　]+")
 
@@ -138,6 +141,33 @@ def test_posts_of_the_same_phrases_are_not_compared_unless_similar(spark, monkey
     assert want and sum(compared) < 2 * len(want) + len(posts)
 
 
+def test_common_shingles_are_not_shuffled_to_rank_them(spark, monkeypatch):
+    # Made-up posts: three stock phrases in every order, and a word pair that only two posts have.
+    phrases = [" ".join(f"{p}{w}" for w in range(9)) for p in "abc"]
+    rows = [(f"{i}", " ".join(order) + f" x{i // 2} y{i // 2} z{i}") for i, order in enumerate(itertools.permutations(phrases))] * 20
+    posts = spark.createDataFrame([(f"{n}-{i}", f"{t} end{n // 6 % 2}") for n, (i, t) in enumerate(rows)], "job_id string, text string")
+    profiles = []
+    for most in (200_000, 20, 1):
+        monkeypatch.setattr(duplicates, "COMMON_SHINGLES", most)
+        scratch = Scratch(spark)
+        _, sets = duplicates.shingle_sets(posts, scratch)
+        shared, common = duplicates.shingle_frequencies(sets, scratch)
+        assert len(common) < most and not {r.shingle for r in common} & {r.shingle for r in shared.collect()}
+        profiles.append(sorted(duplicates.set_profiles(sets, scratch, 0.8).collect()))
+    # Which shingles count as common changes what is shuffled, not what is found.
+    assert profiles[0] and profiles[0] == profiles[1] == profiles[2]
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    held = lambda: {f for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+    before = held()
+    kept = Scratch(spark).keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert kept.count() == 7
+    # The count itself shuffles one row per task; the aggregate behind the table has left nothing.
+    assert sum(f.stat().st_size for f in held() - before) < 100
+
+
 def test_unique_announcements_take_the_latest_wording_of_all_copies(spark):
     text = "we look for a data engineer in berlin who likes streams and tables and tests a lot more"
     at = lambda day: datetime(2024, 1, day)
