@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobfeed.schemas import ddl
-from jobfeed.session import new_run_id
+from jobfeed.session import freeing_shuffles, new_run_id
 
 
 class TableNotEmptyError(RuntimeError):
@@ -91,7 +91,8 @@ def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     ensure_database(spark, database)
     name = qualified(database, table)
     staging = qualified(database, f"{table}__staging_{new_run_id()}")
-    df.write.format("parquet").saveAsTable(staging)
+    with freeing_shuffles(spark):
+        df.write.format("parquet").saveAsTable(staging)
     writer = spark.table(staging).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobfeed.operators.models import Layers
 from jobfeed.plans import ingest, lasting_views
-from jobfeed.sources import files
+from jobfeed.sources import catalog, files
 from jobfeed.sources.feeds import read_table
 from tests.conftest import rows_of_spark
 
@@ -80,3 +81,14 @@ def test_other_sessions_read_current_rows(spark, odd_dir, database):
         assert rows_of_spark(view) == rows_of_spark(layer)
     lasting_views.publish_lasting_views(spark, database)
     assert reader.table(f"{database}.stg_jobs").count() == layers.stg_jobs.count()
+
+
+def test_published_table_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    held = lambda: {f for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+    before = held()
+    counts = spark.range(50_000).groupBy((F.col("id") % 40_000).alias("k")).count()
+    name = catalog.publish_table(spark, counts, f"test_{uuid.uuid4().hex[:10]}", "counts")
+    assert spark.table(name).count() == 40_000
+    # The count itself shuffles one row per task; the aggregate behind the table has left nothing.
+    assert sum(f.stat().st_size for f in held() - before) < 10_000

@@ -162,10 +162,10 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
     held = lambda: {f for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
     before = held()
-    kept = Scratch(spark).keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
-    assert kept.count() == 7
+    kept = Scratch(spark).keep(spark.range(50_000).groupBy((F.col("id") % 40_000).alias("k")).count())
+    assert kept.count() == 40_000
     # The count itself shuffles one row per task; the aggregate behind the table has left nothing.
-    assert sum(f.stat().st_size for f in held() - before) < 100
+    assert sum(f.stat().st_size for f in held() - before) < 10_000
 
 
 def test_unique_announcements_take_the_latest_wording_of_all_copies(spark):
