@@ -81,16 +81,19 @@ def source_label(workspace: Column | str) -> Column:
     return F.concat(F.lit(SLACK_LABEL_PREFIX), w)
 
 
-def latest_copies(src_tweets: DataFrame) -> DataFrame:
+def latest_copies(src_tweets: DataFrame, dedup_key: Column | None = None) -> DataFrame:
     """(dedup_key, kept): per space-free text, the latest tweet; null times last, ties to the greater id.
 
+    ``dedup_key`` may be a shorter key that is equal for the same tweets.
+
     Written as a grouped ``max`` over a struct rather than a ranking window:
     the aggregate combines map-side, so a text copied a million times costs one
     row per partition in the shuffle, and no group is ever held in one task.
     Struct ordering puts null first, which makes a null time lose.
     """
     best = F.max(F.struct(F.col("timestamp"), F.col("tweet_id"), F.col("tweet_text")))
-    return src_tweets.groupBy(space_free_key("tweet_text").alias("dedup_key")).agg(best.alias("kept"))
+    key = space_free_key("tweet_text") if dedup_key is None else dedup_key
+    return src_tweets.groupBy(key.alias("dedup_key")).agg(best.alias("kept"))
 
 
 def dedup_keep_latest(src_tweets: DataFrame) -> DataFrame:
@@ -137,8 +140,8 @@ def stg_jobs(src_chat: DataFrame, src_tweets: DataFrame, src_statuses: DataFrame
     return staged_chat(src_chat).unionByName(tweets).unionByName(staged_statuses(src_statuses))
 
 
-def dim_jobs(stg: DataFrame) -> DataFrame:
-    """One cleaned and flagged row per staged post.
+def dim_jobs(stg: DataFrame, *more: Column) -> DataFrame:
+    """One cleaned and flagged row per staged post, with ``more`` of its columns.
 
     One ``select``: the flags read the staged text, not the cleaned one, so
     're*mote' is not flagged although it reads 'remote' once cleaned.
@@ -151,6 +154,7 @@ def dim_jobs(stg: DataFrame) -> DataFrame:
         flag_remote("job_text").alias("is_remote"),
         F.col("source"),
         F.col("timestamp"),
+        *more,
     )
 
 

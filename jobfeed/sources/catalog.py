@@ -101,15 +101,17 @@ def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     return name
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, name: str, partition: str) -> None:
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, partition: str | None = None) -> None:
     """Replace those partitions of a table that ``df`` has rows for, and leave all others unwritten.
 
-    The partition column is the last one of both.  Each partition gets one file, or several if it is large.
+    The partition columns are the last ones of both.  With ``partition``, one of them, the rows are first shuffled
+    by it, so that each partition gets one file, or several if it is large.
     """
     setting = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(setting)
     spark.conf.set(setting, "dynamic")
     try:
-        df.hint("rebalance", F.col(partition)).write.insertInto(name, overwrite=True)
+        rows = df.hint("rebalance", F.col(partition)) if partition else df
+        rows.write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(setting, previous)

@@ -68,6 +68,31 @@ def test_newer_copy_empties_the_older_week_and_others_stay_unwritten(spark, feed
     assert kept and kept <= files_by_week(spark, f"{database}.wkly_metrics")
 
 
+def test_later_batches_leave_stored_statuses_unwritten(spark, feeds):
+    database = new_database()
+    _, _, chat = feeds()
+    columns = "id long, url string, created_at timestamp, content string, acct string"
+    status = lambda id_: spark.createDataFrame([(id_, "u", datetime(2024, 1, 2), "text", "a")], columns)
+    tweet = lambda *row: feeds(row)[1]
+    incremental.apply_batch(spark, "01", status(1), tweet("1", "remote job", 2), chat, database=database)
+    files = lambda: {r.job_id: r.f for r in spark.table(f"{database}.dim_jobs").select("job_id", F.input_file_name().alias("f")).collect()}
+    before = files()
+    incremental.apply_batch(spark, "02", status(2), tweet("3", "remotejob", 3), chat, database=database)
+    after = files()
+    assert sorted(after) == ["1", "2", "3"] and after["1"] == before["1"]
+    assert [r.count_jobs for r in incremental.read_marts(spark, database)[1].collect()] == [3]
+
+
+def test_copies_of_one_id_and_time_that_differ_in_spaces(spark, feeds):
+    # Made-up spellings of one text; the greatest in code-point order is kept, whichever comes first.
+    texts = ["a b\tc", "ab\tc", "ab \tc", "ab\tc ", " ab\tc", "ab\t c", "a  b\tc"]
+    for order in (texts, texts[::-1]):
+        database = new_database()
+        for n, text in enumerate(order):
+            incremental.apply_batch(spark, str(n), *feeds(("1", text, 2)), database=database)
+        assert [r.job_text for r in incremental.read_marts(spark, database)[0].collect()] == [max(texts)]
+
+
 def test_batch_cut_off_before_it_was_in_place_is_completed(spark, feeds, monkeypatch):
     database = new_database()
     with monkeypatch.context() as m:
