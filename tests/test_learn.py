@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobfeed.functions.text import FLAG_KEYWORDS
 from jobfeed.operators import labels, learn
@@ -47,6 +48,26 @@ def test_job_ad_classifier_quality(spark, medium_dir):
     assert scores.count() == posts.count()
 
 
+def test_links_and_hashtags_are_removed_once_for_all_features(spark):
+    posts = spark.createDataFrame([("Remote, part-time #contract https://a.b/contract",)], "text string")
+    featured = learn.with_keyword_features(posts)
+    plan = featured._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+    row = featured.first()
+    assert (row.kw_contract, row.body_contract, row.word_contract, row.clean_contract) == (1, 0, 0, 0)
+    assert row.word_parttime == row.word_remote == 1
+
+
+def test_known_terms_are_the_terms_of_a_list(spark):
+    texts = ["Work from anywhere, from Anywhere on", "on-site work  from home", "", None, "ΟΔΟΣ work", "from"]
+    posts = spark.createDataFrame([(t,) for t in texts], "text string")
+    parts = F.transform(labels.text_parts(F.col("text")), F.lower)
+    for known in (["from", "from anywhere", "work from", "οδος work", "site"], ["home"], ["from home"], []):
+        both = posts.select(labels.terms(F.col("text")).alias("all"), parts.alias("p")).select("all", labels.known_terms("p", known).alias("known"))
+        for row in both.collect():
+            assert row.known == (None if row["all"] is None else [t for t in row["all"] if t in known])
+
+
 FLAG_CASES = [(scale, name) for scale in ("sf0.01", "sf0.1") for name in ("contract", "parttime", "remote")]
 _scored: dict = {}
 
