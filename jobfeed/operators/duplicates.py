cross_feed_duplicates: shuffle each text once

Symptom: Finding texts posted in several feeds moved far more data than it read.
Evidence: Over ten times sf0.1, 133 MB shuffled: 25 MB to drop repeated tweets, then the folded texts twice, 56 MB by text and feed and 53 MB by text. The distinct count of feeds needs both.
Fix: Collect the few feed names of a text in a set and take its size, so one shuffle by text is enough. Copies still combine before it.
Effect: at 1 GB of input CPU 713 -> 690 s, shuffle 1.34 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 3068 -> 2886 s, shuffle 7.76 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 61 -> 61 s, peak JVM execution memory of a task 369 -> 285 MB; with hot keys, at 1 GB of input CPU 718 -> 685 s, shuffle 1.34 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 369 -> 109 MB.

@@ -45,7 +45,8 @@ def cross_feed_duplicates(dim: DataFrame) -> DataFrame:
     """Folded texts posted in two or more feeds, with their posts and first and last time."""
     keyed = dim.select(text_key("job_text").alias("text_key"), feed_of().alias("feed"), "timestamp")
     groups = keyed.where(F.col("text_key").isNotNull() & (F.length("text_key") > 0)).groupBy("text_key").agg(
-        F.count_distinct("feed").cast("int").alias("n_feeds"),
+        # A set of a few names, and not a distinct count, which would shuffle the texts once more.
+        F.size(F.collect_set("feed")).alias("n_feeds"),
         F.count(F.lit(1)).alias("n_posts"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),

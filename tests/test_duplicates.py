@@ -188,3 +188,18 @@ def test_unique_announcements_take_the_latest_wording_of_all_copies(spark):
         ("a", text + " soon", 3, True, False, True, ["Mastodon", "Slack - x", "Twitter"], at(2), at(5)),
         ("d", "quite another text about tea", 1, False, True, False, [], None, None),
     ]
+
+
+def test_texts_of_several_feeds_are_shuffled_once(spark):
+    # Made-up posts: copies, a chat message without a workspace, a feed of another name, and texts of nothing.
+    rows = [("a b", "Mastodon", 3), ("AB", "Mastodon", None), ("a\tb", None, 1), ("ab", "Slack - x", 2), ("ab", "Other", 2)]
+    rows += [("only", "Twitter", 1), ("only", "Twitter", 1), ("c", "Twitter", None), ("C", "Slack - y", None)]
+    rows += [(text, source, 1) for text in (None, "", " ") for source in ("Mastodon", "Twitter")]
+    posts = [(text, source, day and datetime(2024, 1, day)) for text, source, day in rows]
+    found = duplicates.cross_feed_duplicates(spark.createDataFrame(posts, "job_text string, source string, timestamp timestamp_ntz"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert dict(found.dtypes)["n_feeds"] == "int"
+    assert sorted(map(tuple, found.collect())) == [
+        ("ab", 3, 5, datetime(2024, 1, 1), datetime(2024, 1, 3)),
+        ("c", 2, 2, None, None),
+    ]
