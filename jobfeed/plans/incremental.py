@@ -145,19 +145,27 @@ def _put_in_place(spark, tables: IncrementalMarts, batch: str, staging: str, wee
     new = spark.table(staging)
     # Stored week by week already, so it need not be shuffled again.
     catalog.replace_partitions(spark, new.drop("replaced_week"), tables.dim_jobs)
-    left = new.select(F.col("replaced_week").alias("week_day")).where("week_day is not null")
-    for (week,) in left.subtract(new.where(F.col("part") == TWEETS).select("week_day")).collect():
+    for (week,) in _emptied_weeks(new).collect():
         _drop_partition(spark, tables.dim_jobs, week, f"part = '{TWEETS}', ")
 
     dim = spark.table(tables.dim_jobs).where(F.col("week_day").isin(weeks))
     metrics = models.weekly_metrics(dim)
     metrics = metrics.withColumn("week_day", F.coalesce(F.col("week").cast("date"), F.lit(NO_WEEK)))
-    catalog.replace_partitions(spark, metrics, tables.wkly_metrics, "week_day")
-    for week in set(weeks) - {r[0] for r in dim.select("week_day").distinct().collect()}:
+    # One row a week, so the posts are read once for both: the new rows and the weeks that have none.
+    found = metrics.collect()
+    catalog.replace_partitions(spark, spark.createDataFrame(found, metrics.schema), tables.wkly_metrics, "week_day")
+    for week in set(weeks) - {r["week_day"] for r in found}:
         _drop_partition(spark, tables.wkly_metrics, week)
     _note(spark, tables, batch, APPLIED, staging, weeks)
 
 
+def _emptied_weeks(new: DataFrame) -> DataFrame:
+    """The weeks that a tweet left and that no tweet is written to."""
+    tweets = new.where(F.col("part") == TWEETS)
+    weeks = tweets.select(F.expr("stack(2, week_day, true, replaced_week, false) as (week_day, filled)"))
+    return weeks.groupBy("week_day").agg(F.max("filled").alias("filled")).where("week_day is not null and not filled").select("week_day")
+
+
 def _drop_partition(spark, name: str, week: date, part: str = "") -> None:
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({part}week_day = DATE '{week.isoformat()}')")
 

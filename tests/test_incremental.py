@@ -93,6 +93,18 @@ def test_copies_of_one_id_and_time_that_differ_in_spaces(spark, feeds):
         assert [r.job_text for r in incremental.read_marts(spark, database)[0].collect()] == [max(texts)]
 
 
+def test_emptied_weeks_take_one_pass_over_the_new_rows(spark):
+    first, second, third = (datetime(2024, 1, day).date() for day in (7, 14, 21))
+    # Tweets leave three weeks; one of those gets another tweet, and one only a post of another feed.
+    rows = [("tweets", second, first), ("tweets", second, None), ("tweets", incremental.NO_WEEK, second), ("tweets", second, third)]
+    rows += [("posts of 1", third, None), ("posts of 1", first, None), ("tweets", second, first)]
+    table = f"{new_database()}_rows"
+    spark.createDataFrame(rows, "part string, week_day date, replaced_week date").write.saveAsTable(table)
+    emptied = incremental._emptied_weeks(spark.table(table))
+    assert emptied._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(r.week_day for r in emptied.collect()) == [first, third]
+
+
 def test_batch_cut_off_before_it_was_in_place_is_completed(spark, feeds, monkeypatch):
     database = new_database()
     with monkeypatch.context() as m:
